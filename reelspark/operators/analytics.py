@@ -29,16 +29,18 @@ def ranked(df: DataFrame, order: list[Column], n: int | None = None, rank_col: s
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def dataset_summary(ratings: DataFrame, movies: DataFrame, approximate: bool = False, rsd: float = 0.004) -> DataFrame:
+def dataset_summary(ratings: DataFrame, movies: DataFrame, approximate: bool = False, lg_k: int = 16) -> DataFrame:
     """Catalog size, rating count, distinct users and rated movies, mean rating.
 
-    With ``approximate`` the two distinct counts use HyperLogLog++ sketches
-    (relative standard deviation ``rsd``) so the figures refresh cheaply at
-    scale; the other three stay exact.
+    With ``approximate`` the two distinct counts come from HyperLogLog
+    sketches (``hll_sketch_agg`` with 2^lg_k buckets, relative error about
+    1.04 / 2^(lg_k/2), 0.4% at the default) so the figures refresh cheaply at
+    scale: each task keeps one compact sketch per column and sketches merge.
+    The other three figures stay exact.
     """
     if approximate:
-        users = F.approx_count_distinct("user_id", rsd)
-        rated = F.approx_count_distinct("movie_id", rsd)
+        users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
+        rated = F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", lg_k))
     else:
         users = F.count_distinct("user_id")
         rated = F.count_distinct("movie_id")

@@ -134,10 +134,10 @@ def normalize_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_FACTORS_SQL = """
 WITH n AS (SELECT movie_id, CAST(features AS DOUBLE[]) AS f,
-                  sqrt(list_sum(list_transform(CAST(features AS DOUBLE[]), x -> x * x))) AS norm
+                  sqrt(list_sum(list_transform(CAST(features AS DOUBLE[]), lambda x: x * x))) AS norm
            FROM movie_factors)
-SELECT movie_id, CASE WHEN norm = 0 THEN list_transform(f, x -> x * 0.0)
-                      ELSE list_transform(f, x -> x / norm) END AS unit
+SELECT movie_id, CASE WHEN norm = 0 THEN list_transform(f, lambda x: x * 0.0)
+                      ELSE list_transform(f, lambda x: x / norm) END AS unit
 FROM n"""
 
 
@@ -150,10 +150,10 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIMILAR_MOVIES_SQL = """
 WITH n AS (SELECT movie_id, CAST(features AS DOUBLE[]) AS f,
-                  sqrt(list_sum(list_transform(CAST(features AS DOUBLE[]), x -> x * x))) AS norm
+                  sqrt(list_sum(list_transform(CAST(features AS DOUBLE[]), lambda x: x * x))) AS norm
            FROM movie_factors),
-u AS (SELECT movie_id, CASE WHEN norm = 0 THEN list_transform(f, x -> x * 0.0)
-                            ELSE list_transform(f, x -> x / norm) END AS unit FROM n),
+u AS (SELECT movie_id, CASE WHEN norm = 0 THEN list_transform(f, lambda x: x * 0.0)
+                            ELSE list_transform(f, lambda x: x / norm) END AS unit FROM n),
 t AS (SELECT * FROM u WHERE movie_id IN (SELECT movie_id FROM movie_tags)),
 s AS (SELECT t.movie_id AS target_id, u.movie_id,
              round(list_dot_product(t.unit, u.unit), 9) AS score

@@ -26,7 +26,7 @@ def day_of_file(file_name: str | Column) -> Column:
     """The date a file name ``YYYY-MM-DD.jsonl`` names; null for other names."""
     f = F.col(file_name) if isinstance(file_name, str) else file_name
     return F.when(
-        f.rlike(DAY_FILE), F.try_to_date(F.substring(f, 1, 10), F.lit("yyyy-MM-dd"))
+        f.rlike(DAY_FILE), F.try_to_date(F.substring(f, 1, 10), "yyyy-MM-dd")
     )
 
 

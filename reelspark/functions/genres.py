@@ -19,12 +19,14 @@ NO_GENRE_ALIASES = (
     "(no genres listed)",
 )
 
-_TRIM = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(c, _TRIM, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def split_genres_exact(genres: str | Column) -> Column:

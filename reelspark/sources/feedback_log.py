@@ -39,10 +39,8 @@ def _field(v: Column, key: str) -> tuple[Column, Column]:
 def json_text(v: Column, key: str) -> Column:
     """A field as text: strings as written, numbers as digits, else null."""
     typ, value = _field(v, key)
-    is_number = typ.isin(*_NUMBER_TYPES) | typ.startswith("DECIMAL")
-    return F.when(typ == "STRING", F.variant_get(value, "$", "string")).when(
-        is_number, F.variant_get(value, "$", "string")
-    )
+    is_text = typ.isin("STRING", *_NUMBER_TYPES) | typ.startswith("DECIMAL")
+    return F.when(is_text, F.variant_get(value, "$", "string"))
 
 
 def json_string(v: Column, key: str) -> Column:
@@ -52,10 +50,27 @@ def json_string(v: Column, key: str) -> Column:
 
 
 def parse_object(line: str | Column) -> Column:
-    """The trimmed line as a VARIANT object, or null if it is not one."""
-    text = F.col(line) if isinstance(line, str) else line
-    v = F.try_parse_json(strip_ws(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The trimmed line as a VARIANT object, or null if it is not one.
+
+    Valid JSON whose first character is '{' is an object, so the check needs
+    no walk over the parsed value.
+    """
+    text = strip_ws(F.col(line) if isinstance(line, str) else line)
+    return F.when(text.startswith("{"), F.try_parse_json(text))
+
+
+def _object_rows(lines: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """One row per object line with ``keep`` columns and derived ``fields``.
+
+    The line is parsed once into a column and the fields are derived in one
+    code-generated projection (repeated sub-expressions are computed once).
+    Object rows then come out of a generator over a zero-or-one element
+    array, so no filter is pushed below the parse to evaluate it again.
+    """
+    parsed = lines.select(*keep, parse_object("line").alias("_v"))
+    derived = parsed.select(*keep, F.col("_v").isNotNull().alias("_ok"), *[e.alias(k) for k, e in fields.items()])
+    row = F.struct(*[F.col(c) for c in keep], *[F.col(k) for k in fields])
+    return derived.select(F.inline(F.filter(F.array(row), lambda r: F.col("_ok"))))
 
 
 def parse_feedback_log(lines: DataFrame) -> DataFrame:
@@ -64,33 +79,28 @@ def parse_feedback_log(lines: DataFrame) -> DataFrame:
     Output: file_name, day (from the file name), ts (ISO UTC), user_id,
     movie_id, action.  Repeated lines give repeated rows.
     """
-    v = parse_object("line")
-    objs = lines.select("file_name", v.alias("_v")).where(F.col("_v").isNotNull())
-    return objs.select(
-        "file_name",
-        day_of_file("file_name").alias("day"),
-        parse_iso_utc(json_string(F.col("_v"), "ts")).alias("ts"),
-        json_text(F.col("_v"), "userId").alias("user_id"),
-        json_text(F.col("_v"), "movieId").alias("movie_id"),
-        json_text(F.col("_v"), "action").alias("action"),
-    )
+    v = F.col("_v")
+    return _object_rows(lines, ["file_name"], {
+        "day": day_of_file("file_name"),
+        "ts": parse_iso_utc(json_string(v, "ts")),
+        "user_id": json_text(v, "userId"),
+        "movie_id": json_text(v, "movieId"),
+        "action": json_text(v, "action"),
+    })
 
 
 def classify_submissions(lines: DataFrame) -> DataFrame:
     """Object lines with ``accepted`` = userId, movieId and action are JSON strings.
 
-    Output: file_name, line, user_id, movie_id, action, accepted.
+    Output: file_name, line, user_id, movie_id, action, ts_text, accepted.
     """
-    v = parse_object("line")
-    objs = lines.select("file_name", "line", v.alias("_v")).where(F.col("_v").isNotNull())
-    out = objs.select(
-        "file_name",
-        "line",
-        json_string(F.col("_v"), "userId").alias("user_id"),
-        json_string(F.col("_v"), "movieId").alias("movie_id"),
-        json_string(F.col("_v"), "action").alias("action"),
-        json_string(F.col("_v"), "ts").alias("ts_text"),
-    )
+    v = F.col("_v")
+    out = _object_rows(lines, ["file_name", "line"], {
+        "user_id": json_string(v, "userId"),
+        "movie_id": json_string(v, "movieId"),
+        "action": json_string(v, "action"),
+        "ts_text": json_string(v, "ts"),
+    })
     ok = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("action").isNotNull()
     return out.withColumn("accepted", ok)
 

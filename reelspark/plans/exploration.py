@@ -284,3 +284,39 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame(rows, out.schema)
     finally:
         tagged.unpersist()
+
+
+# Reference for itemsets: enumerate every non-empty subset of each basket
+# (bit masks over the sorted basket) and keep those in >= ceil(1% of N) baskets.
+_ITEMSETS_CTE = f"""{TAGGED_CTE},
+baskets AS (SELECT movie_id, coalesce(list_sort(list_distinct(flatten(list(genres)))), []::VARCHAR[]) AS g
+            FROM tagged GROUP BY movie_id),
+total AS (SELECT count(*) AS n FROM baskets),
+subsets AS (SELECT list_filter(g, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS items
+            FROM baskets, range(1, CAST(pow(2, len(g)) AS BIGINT)) AS r(m) WHERE len(g) > 0),
+itemsets AS (SELECT items, count(*) AS freq FROM subsets GROUP BY items
+             HAVING count(*) >= ceil(0.01 * (SELECT n FROM total))),
+rules AS (
+  SELECT list_filter(s.items, lambda x: x <> c) AS antecedent, c AS consequent,
+         s.freq / a.freq AS confidence,
+         (s.freq / a.freq) / (one.freq / (SELECT n FROM total)) AS lift,
+         s.freq / (SELECT n FROM total) AS support
+  FROM itemsets s, unnest(s.items) AS u(c)
+  JOIN itemsets a ON a.items = list_filter(s.items, lambda x: x <> c)
+  JOIN itemsets one ON one.items = [c]
+  WHERE len(s.items) >= 2 AND s.freq / a.freq >= 0.1)"""
+
+FREQUENT_GENRE_SETS_SQL = f"WITH {_ITEMSETS_CTE} SELECT items, freq FROM itemsets"
+
+TOP_GENRE_SETS_SQL = f"""
+WITH {_ITEMSETS_CTE},
+l AS (SELECT array_to_string(items, ', ') AS label, items, freq FROM itemsets ORDER BY freq DESC, label LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, label) AS INTEGER) AS rank, label, items, freq FROM l"""
+
+GENRE_ASSOCIATION_RULES_SQL = f"WITH {_ITEMSETS_CTE} SELECT antecedent, consequent, confidence, lift, support FROM rules"
+
+RULE_MATRIX_SQL = f"""
+WITH {_ITEMSETS_CTE}
+SELECT array_to_string(antecedent, ', ') AS antecedent_label, consequent, avg(confidence) AS confidence,
+       count(*) AS n_rules
+FROM rules GROUP BY 1, 2"""

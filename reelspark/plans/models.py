@@ -161,3 +161,17 @@ def user_lists_from_artifact(spark: SparkSession, artifact_dir: str, n: int = 10
     """Serve stored top lists from an exported ``user_topn`` artifact."""
     topn = artifacts.read_artifact(spark, artifact_dir, "user_topn")
     return lookup.user_top_n(topn, n, genres, year_from, year_to)
+
+
+# Reference row counts of the exported artifacts: the model is fitted on
+# the pairs whose 'model42' bucket is below 800.
+VERIFY_ARTIFACTS_SQL = """
+WITH valid AS (SELECT * FROM movie_ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL),
+fit AS (SELECT * FROM valid
+        WHERE ('0x' || substr(md5(concat_ws(':', 'model42', user_id, movie_id)), 1, 8))::BIGINT % 1000 < 800),
+m AS (SELECT count(DISTINCT movie_id) AS n FROM fit),
+u AS (SELECT count(DISTINCT user_id) AS n FROM fit)
+SELECT 'catalog' AS artifact, (SELECT count(*) FROM movies) AS rows, true AS present
+UNION ALL SELECT 'user_topn', u.n * least(100, m.n), true FROM u, m
+UNION ALL SELECT 'popularity', (SELECT count(DISTINCT movie_id) FROM valid), true
+UNION ALL SELECT 'item_factors', m.n, true FROM m"""

@@ -77,3 +77,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def fresh_dir(root: str, name: str) -> str:
     """A new, unique folder below ``root`` for one run of a job."""
     return posixpath.join(root, f"{name}-{uuid.uuid4().hex[:10]}")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    When the input yields fewer tasks than the session's default parallelism
+    (for example one large file with a single row group), rows are
+    round-robin repartitioned; otherwise the input's own splits are kept and
+    nothing is shuffled.  The task count is known from planning alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

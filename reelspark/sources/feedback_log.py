@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.genres import strip_ws
 from reelspark.functions.time import parse_iso_utc
+from reelspark.session import spread_for_cpu
 
 DAY_FILE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.jsonl$"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -67,7 +68,7 @@ def _object_rows(lines: DataFrame, keep: list[str], fields: dict[str, Column]) -
     Object rows then come out of a generator over a zero-or-one element
     array, so no filter is pushed below the parse to evaluate it again.
     """
-    parsed = lines.select(*keep, parse_object("line").alias("_v"))
+    parsed = spread_for_cpu(lines.select(*keep, "line")).select(*keep, parse_object("line").alias("_v"))
     derived = parsed.select(*keep, F.col("_v").isNotNull().alias("_ok"), *[e.alias(k) for k, e in fields.items()])
     row = F.struct(*[F.col(c) for c in keep], *[F.col(k) for k in fields])
     return derived.select(F.inline(F.filter(F.array(row), lambda r: F.col("_ok"))))

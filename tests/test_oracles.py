@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelspark.plans import catalog, dashboard, exploration, feedback, serving
+from reelspark.plans import catalog, dashboard, exploration, feedback, models, serving
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -46,6 +46,10 @@ CASES = [
     ("movie_features", exploration.movie_features, exploration.MOVIE_FEATURES_SQL),
     ("rating_class_labels", exploration.rating_class_labels, exploration.RATING_CLASS_LABELS_SQL),
     ("genre_baskets", exploration.genre_baskets, exploration.GENRE_BASKETS_SQL),
+    ("frequent_genre_sets", exploration.frequent_genre_sets, exploration.FREQUENT_GENRE_SETS_SQL),
+    ("top_genre_sets", exploration.top_genre_sets, exploration.TOP_GENRE_SETS_SQL),
+    ("genre_association_rules", exploration.genre_association_rules, exploration.GENRE_ASSOCIATION_RULES_SQL),
+    ("rule_matrix", exploration.rule_matrix, exploration.RULE_MATRIX_SQL),
     ("movie_popularity", serving.movie_popularity, serving.MOVIE_POPULARITY_SQL),
     ("popular_movies", serving.popular_movies, serving.POPULAR_MOVIES_SQL),
     ("browse_catalog", serving.browse_catalog, serving.BROWSE_CATALOG_SQL),
@@ -84,3 +88,7 @@ def test_matches_reference_small(spark, sf_small, small_con, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_odd_rows(spark, odd_dir, odd_con, name, job, sql):
     assert_same(job(spark, odd_dir), odd_con, sql)
+
+
+def test_artifact_row_counts(spark, sf_small, small_con):
+    assert_same(models.verify_artifacts(spark, sf_small), small_con, models.VERIFY_ARTIFACTS_SQL)

@@ -79,12 +79,34 @@ def items_by_ids(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def request_lists(rows: DataFrame, request_col: str, order: list) -> DataFrame:
-    """Number each request's rows 1..n in ``order`` (a request per ``request_col``)."""
-    w = Window.partitionBy(request_col).orderBy(*order)
-    return rows.select(
+def request_lists(rows: DataFrame, request_col: str, order: list, split_by=None) -> DataFrame:
+    """Number each request's rows 1..n in ``order`` (a request per ``request_col``).
+
+    ``split_by`` is an optional column that is non-decreasing in ``order``
+    (for example the day of a leading time key, nulls first).  A request's
+    rows are then numbered within each (request, part) group and shifted by
+    the row counts of the request's earlier parts, so a request with a huge
+    number of rows is spread over many tasks instead of one.
+    """
+    if split_by is None:
+        w = Window.partitionBy(request_col).orderBy(*order)
+        return rows.select(
+            F.col(request_col).alias("request_id"),
+            F.row_number().over(w).cast("int").alias("position"),
+            "movie_id",
+        )
+    parted = rows.withColumn("_part", split_by)
+    sizes = parted.groupBy(request_col, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(request_col).orderBy(F.col("_part").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    # One row per (request, part): a request's window holds one row per part.
+    offsets = sizes.select(request_col, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(request_col, "_part").orderBy(*order)
+    numbered = parted.withColumn("_local", F.row_number().over(within))
+    return numbered.join(offsets, [request_col, "_part"], "inner").select(
         F.col(request_col).alias("request_id"),
-        F.row_number().over(w).cast("int").alias("position"),
+        (F.col("_off") + F.col("_local")).cast("int").alias("position"),
         "movie_id",
     )
 

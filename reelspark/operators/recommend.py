@@ -49,8 +49,8 @@ def train_als(ratings: DataFrame, rank: int = 20, reg: float = 0.1, max_iter: in
     """Fit an ALS factor model on ``(user_id, movie_id, rating)`` rows.
 
     Empty input is an error.  Ids are mapped to dense indexes by descending
-    frequency; the training rows are persisted for the iterations and released
-    afterwards by the caller through ``release``.
+    frequency (ALS needs int ids; some catalog ids exceed 2^31); the indexed
+    training rows are persisted for the iterations and released after the fit.
     """
     rows = valid_ratings(ratings).select("user_id", "movie_id", "rating")
     if rows.isEmpty():
@@ -67,8 +67,9 @@ def train_als(ratings: DataFrame, rank: int = 20, reg: float = 0.1, max_iter: in
         rank=rank, regParam=reg, maxIter=max_iter, nonnegative=nonnegative, implicitPrefs=implicit,
         seed=seed, userCol="uidx", itemCol="midx", ratingCol="rating", coldStartStrategy="drop",
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    # Enough blocks to keep every core busy; Spark's default is 10.
+    blocks = num_blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     model = als.fit(train)
     train.unpersist()
     return FactorModel(model, users, movies)

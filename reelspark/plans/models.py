@@ -175,3 +175,14 @@ SELECT 'catalog' AS artifact, (SELECT count(*) FROM movies) AS rows, true AS pre
 UNION ALL SELECT 'user_topn', u.n * least(100, m.n), true FROM u, m
 UNION ALL SELECT 'popularity', (SELECT count(DISTINCT movie_id) FROM valid), true
 UNION ALL SELECT 'item_factors', m.n, true FROM m"""
+
+
+def artifact_user_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve each user's top ten Drama movies from 1980 on from the exported user_topn artifact.
+
+    Exports the artifacts first when they are not there yet.
+    """
+    out_dir = out_dir or posixpath.join(output_root(spark), "artifacts", input_key(data_dir))
+    if not artifacts.path_exists(spark, posixpath.join(out_dir, "user_topn")):
+        export_artifacts(spark, data_dir, out_dir)
+    return user_lists_from_artifact(spark, out_dir, 10, "Drama", 1980, None)

@@ -161,3 +161,36 @@ s AS (SELECT t.movie_id AS target_id, u.movie_id,
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY target_id ORDER BY score DESC, movie_id) AS INTEGER) AS rank FROM s)
 SELECT r.target_id, r.rank, r.movie_id, r.score, m.title, m.genres
 FROM r LEFT JOIN movies m USING (movie_id) WHERE r.rank <= 10"""
+
+
+def popular_movies_in_genres(spark: SparkSession, data_dir: str, genres: str = "Comedy,(no genres listed)") -> DataFrame:
+    """The ten most popular movies matching genre terms (no-genre aliases select movies without genres)."""
+    return lookup.popular_items(_popularity(spark, data_dir), 10, genres)
+
+
+POPULAR_MOVIES_IN_GENRES_SQL = f"""
+WITH {CATALOG_CTE}, {VALID_CTE},
+p AS (SELECT p.movie_id, p.pop_score, c.title, c.genres, c.year
+      FROM (SELECT movie_id, count(*) AS pop_score FROM valid GROUP BY movie_id) p LEFT JOIN catalog c USING (movie_id)),
+f AS (SELECT * FROM p WHERE contains(coalesce(genres, ''), 'Comedy') OR genres IS NULL
+        OR regexp_replace(genres, {TRIM}) = '' OR contains(lower(genres), '(no genres listed)')
+      ORDER BY pop_score DESC, movie_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY pop_score DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, pop_score, title, genres, year FROM f ORDER BY rank"""
+
+
+def browse_search(spark: SparkSession, data_dir: str, q: str = "the", year_from: int = 1980) -> DataFrame:
+    """Browse page for a title search: titles containing the text (any case) from 1980 on, most popular first."""
+    catalog = prepare.build_catalog(tables.movies(spark, data_dir))
+    pop = recommend.popularity(tables.ratings(spark, data_dir))
+    return lookup.browse(catalog, pop, 50, None, year_from, None, q)
+
+
+BROWSE_SEARCH_SQL = f"""
+WITH {CATALOG_CTE}, {VALID_CTE},
+f AS (SELECT * FROM catalog WHERE contains(lower(coalesce(title, '')), 'the') AND coalesce(year, 0) >= 1980),
+b AS (SELECT f.movie_id, f.title, f.genres, f.year, p.pop_score
+      FROM f LEFT JOIN (SELECT movie_id, count(*) AS pop_score FROM valid GROUP BY movie_id) p USING (movie_id)
+      ORDER BY p.pop_score DESC NULLS LAST, f.movie_id LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY pop_score DESC NULLS LAST, movie_id) AS INTEGER) AS rank,
+       movie_id, title, genres, year, pop_score FROM b ORDER BY rank"""

@@ -56,6 +56,9 @@ CASES = [
     ("browse_with_posters", serving.browse_with_posters, serving.BROWSE_WITH_POSTERS_SQL),
     ("popular_shortlist", serving.popular_shortlist, serving.POPULAR_SHORTLIST_SQL),
     ("weighted_popularity", serving.weighted_popularity, serving.WEIGHTED_POPULARITY_SQL),
+    ("popular_movies_in_genres", serving.popular_movies_in_genres, serving.POPULAR_MOVIES_IN_GENRES_SQL),
+    ("browse_search", serving.browse_search, serving.BROWSE_SEARCH_SQL),
+    ("latest_feedback", feedback.latest_feedback, feedback.LATEST_FEEDBACK_SQL),
     ("normalize_factors", serving.normalize_factors, serving.NORMALIZE_FACTORS_SQL),
     ("similar_movies", serving.similar_movies, serving.SIMILAR_MOVIES_SQL),
     ("parse_feedback_log", feedback.parse_feedback_log, feedback.PARSE_FEEDBACK_LOG_SQL),

@@ -127,13 +127,24 @@ def list_users(user_topn: DataFrame, limit: int = 200) -> DataFrame:
     return ranked(users, order, max(limit, 0)).select("rank", "user_id")
 
 
-def list_genres(movies: DataFrame, separators: str = "|,") -> DataFrame:
-    """Sorted distinct genre names (split on '|' and ',', trimmed)."""
+def list_genres(movies: DataFrame, separators: str = "|,", display: bool = False) -> DataFrame:
+    """Sorted distinct genre names (split on '|' and ',', trimmed).
+
+    With ``display`` the list is the genre picker's: names that differ only
+    in case appear once (the first in code-point order), sorted
+    case-insensitively, with any "no genre" name last.  The vocabulary is
+    small, so one ordered window numbers it.
+    """
     names = movies.where(F.col("genres").isNotNull()).select(
         F.explode(genre_pieces("genres", separators)).alias("genre")
     ).distinct()
-    w = Window.orderBy("genre")
-    return names.select(F.row_number().over(w).cast("int").alias("rank"), "genre")
+    if not display:
+        w = Window.orderBy("genre")
+        return names.select(F.row_number().over(w).cast("int").alias("rank"), "genre")
+    shown = names.groupBy(F.lower("genre").alias("_key")).agg(F.min("genre").alias("genre"))
+    none_last = F.col("_key").contains("no genre").cast("int")
+    w = Window.orderBy(none_last, F.col("_key"), F.col("genre"))
+    return shown.select(F.row_number().over(w).cast("int").alias("rank"), "genre")
 
 
 def year_range(catalog: DataFrame) -> DataFrame:

@@ -33,13 +33,20 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def build_catalog(movies: DataFrame) -> DataFrame:
-    """Catalog with ``year`` (a ``(YYYY)`` ending the title) and ``clean_title``."""
+def build_catalog(movies: DataFrame, year_at: str = "end") -> DataFrame:
+    """Catalog with ``year`` and ``clean_title`` (the title before its year).
+
+    ``year_at='end'`` takes a ``(YYYY)`` that ends the title exactly;
+    ``year_at='first'`` takes the first ``(YYYY)`` anywhere in the title.
+    """
+    if year_at not in ("end", "first"):
+        raise ValueError("year_at must be 'end' or 'first'")
+    year = year_at_end("title") if year_at == "end" else first_year("title")
     return movies.select(
         "movie_id",
         "title",
         "genres",
-        year_at_end("title").alias("year"),
+        year.alias("year"),
         clean_title("title").alias("clean_title"),
     )
 
@@ -67,13 +74,14 @@ def filter_active(ratings: DataFrame, min_user: int = 20, min_movie: int = 20) -
     return ratings.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
 
 
-def build_tagged(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
+def build_tagged(ratings: DataFrame, tags: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
     """One row per (user, movie) pair that was both rated and tagged.
 
     Ratings and tags are each aggregated to one row per pair before the join
     (the smallest rating; the sorted distinct tags), then joined to catalog
     movies that have a non-blank clean title.  ``genres`` is the raw genre text
     split on '|' exactly; ``year`` is the first ``(YYYY)`` in the title.
+    ``how='left'`` keeps rated pairs without tags (their ``tags`` is null).
     """
     rated = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(F.min("rating").alias("rating"))
     tagged = (
@@ -88,7 +96,7 @@ def build_tagged(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> Data
         clean_title("title").alias("clean_title"),
     ).where(F.col("clean_title").isNotNull() & (strip_ws(F.col("clean_title")) != F.lit("")))
     return (
-        rated.join(tagged, ["user_id", "movie_id"])
+        rated.join(tagged, ["user_id", "movie_id"], how)
         .join(catalog, "movie_id")
         .select("user_id", "movie_id", "rating", "genres", "year", "clean_title", "tags")
     )
@@ -199,9 +207,30 @@ def genre_baskets(tagged: DataFrame) -> DataFrame:
     )
 
 
-def filter_genres(catalog: DataFrame, genres: str | None) -> DataFrame:
-    """Rows matching any comma-separated genre term (see ``genres_match``)."""
-    cond = genres_match("genres", parse_genre_terms(genres))
+def filter_genres(catalog: DataFrame, genres: str | None, match: str = "substring") -> DataFrame:
+    """Rows matching any comma-separated genre term.
+
+    ``match='substring'`` tests each term as a case-sensitive substring of
+    the genre text (see ``genres_match``); ``match='token'`` requires a whole
+    genre name among the trimmed pipe-separated pieces.  "No genre" aliases
+    select movies without genres in both modes.
+    """
+    terms = parse_genre_terms(genres)
+    if match == "token":
+        from reelspark.functions.genres import NO_GENRE_ALIASES
+
+        aliases = {a.lower() for a in NO_GENRE_ALIASES}
+        plain = [t for t in terms if t.lower() not in aliases]
+        conds = []
+        if plain:
+            conds.append(F.arrays_overlap(genre_pieces("genres", "|"), F.array(*[F.lit(t) for t in plain])))
+        if len(plain) < len(terms):
+            conds.append(genres_match("genres", ["none"]))
+        if not conds:
+            return catalog
+        cond = conds[0] if len(conds) == 1 else conds[0] | conds[1]
+        return catalog.where(F.coalesce(cond, F.lit(False)))
+    cond = genres_match("genres", terms)
     return catalog if cond is None else catalog.where(cond)
 
 

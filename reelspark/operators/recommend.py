@@ -45,18 +45,19 @@ class FactorModel:
 
 def train_als(ratings: DataFrame, rank: int = 20, reg: float = 0.1, max_iter: int = 15,
               nonnegative: bool = True, implicit: bool = False, seed: int = 42,
-              num_blocks: int | None = None) -> FactorModel:
+              num_blocks: int | None = None, id_maps: tuple[DataFrame, DataFrame] | None = None) -> FactorModel:
     """Fit an ALS factor model on ``(user_id, movie_id, rating)`` rows.
 
     Empty input is an error.  Ids are mapped to dense indexes by descending
     frequency (ALS needs int ids; some catalog ids exceed 2^31); the indexed
     training rows are persisted for the iterations and released after the fit.
+    ``id_maps`` reuses (users, movies) maps built by ``id_maps_of`` for the
+    same rows, as a grid search does.
     """
     rows = valid_ratings(ratings).select("user_id", "movie_id", "rating")
     if rows.isEmpty():
         raise ValueError("cannot train a factor model on an empty rating table")
-    users = id_index(rows, "user_id", "uidx")
-    movies = id_index(rows, "movie_id", "midx")
+    users, movies = id_maps if id_maps is not None else id_maps_of(rows)
     train = (
         rows.join(users.select("user_id", "uidx"), "user_id")
         .join(movies.select("movie_id", "midx"), "movie_id")
@@ -75,6 +76,12 @@ def train_als(ratings: DataFrame, rank: int = 20, reg: float = 0.1, max_iter: in
     return FactorModel(model, users, movies)
 
 
+def id_maps_of(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(user_id, n, uidx) and (movie_id, n, midx) dense maps of the valid ratings."""
+    rows = valid_ratings(ratings)
+    return id_index(rows, "user_id", "uidx"), id_index(rows, "movie_id", "midx")
+
+
 def predict(fm: FactorModel, pairs: DataFrame) -> DataFrame:
     """Score ``(user_id, movie_id, ...)`` pairs; pairs with an unseen side are dropped."""
     idx = (
@@ -96,24 +103,97 @@ def _explode_recs(fm: FactorModel, recs: DataFrame) -> DataFrame:
     )
 
 
-def recommend_for_users(fm: FactorModel, users: DataFrame, n: int = 10, catalog: DataFrame | None = None) -> DataFrame:
+def _over_fetch(seen: DataFrame | None, users: DataFrame | None) -> int:
+    """Largest number of seen movies of one (requested) user: the extra
+    candidates needed so that removing seen movies still leaves ``n``."""
+    if seen is None:
+        return 0
+    rows = seen.select("user_id", "movie_id").distinct()
+    if users is not None:
+        rows = rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    most = rows.groupBy("user_id").count().agg(F.max("count")).first()[0]
+    return int(most or 0)
+
+
+def _drop_seen(recs: DataFrame, seen: DataFrame | None) -> DataFrame:
+    if seen is None:
+        return recs
+    return recs.join(seen.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
+
+
+def recommend_for_users(fm: FactorModel, users: DataFrame, n: int = 10, catalog: DataFrame | None = None,
+                        seen: DataFrame | None = None) -> DataFrame:
     """Top ``n`` movies for the requested users the model knows.
 
-    Unknown users give no rows; already rated movies are not removed.
+    Unknown users give no rows.  Already rated movies are kept unless
+    ``seen`` (user_id, movie_id) is given: then each user is over-fetched by
+    the largest seen count among the requested users and seen movies are
+    removed before the cut, which is exact but costly for very heavy users.
     """
-    req = users.select("user_id").distinct().join(fm.users.select("user_id", "uidx"), "user_id").select("uidx")
-    recs = _explode_recs(fm, fm.model.recommendForUserSubset(req, n))
+    req_users = users.select("user_id").distinct()
+    k = n + _over_fetch(seen, req_users)
+    req = req_users.join(fm.users.select("user_id", "uidx"), "user_id").select("uidx")
+    recs = _drop_seen(_explode_recs(fm, fm.model.recommendForUserSubset(req, k)), seen)
     out = top_per_key(recs, "user_id", [F.col("score").desc(), F.col("movie_id").asc()], n)
     return _with_meta(out, catalog).select("user_id", "rank", "movie_id", "score", *_meta_cols(catalog))
 
 
-def recommend_all(fm: FactorModel, k: int = 100, catalog: DataFrame | None = None) -> DataFrame:
-    """Top ``k`` for every trained user, ranked by score then movie id."""
-    recs = _explode_recs(fm, fm.model.recommendForAllUsers(k))
+def recommend_all(fm: FactorModel, k: int = 100, catalog: DataFrame | None = None,
+                  seen: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` for every trained user, ranked by score then movie id
+    (``seen`` removes already rated movies, as in ``recommend_for_users``)."""
+    fetch = k + _over_fetch(seen, None)
+    recs = _drop_seen(_explode_recs(fm, fm.model.recommendForAllUsers(fetch)), seen)
     out = top_per_key(recs, "user_id", [F.col("score").desc(), F.col("movie_id").asc()], k)
     return _with_meta(out, catalog).select("user_id", "movie_id", "rank", "score", *_meta_cols(catalog))
 
 
+GRID = ((10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1), (50, 0.01))
+
+
+def tune_als(train: DataFrame, validation: DataFrame, grid=GRID, max_iter: int = 10,
+             nonnegative: bool = False, seed: int = 42) -> tuple[DataFrame, tuple[int, float]]:
+    """Fit one model per (rank, reg) and score it on the validation rows.
+
+    Returns one row per grid point (rank, reg, val_rmse, is_best) and the best
+    point: the lowest validation RMSE, the earliest point on ties.  Both
+    splits are persisted for the fits and released afterwards.
+    """
+    from reelspark.operators.evaluate import regression_metrics
+
+    train, validation = train.persist(), validation.persist()
+    rows, best = [], None
+    try:
+        maps = id_maps_of(train)
+        for rank, reg in grid:
+            fm = train_als(train, rank=rank, reg=reg, max_iter=max_iter, nonnegative=nonnegative, seed=seed,
+                           id_maps=maps)
+            rmse = regression_metrics(predict(fm, validation), "rating", "prediction").first()["rmse"]
+            rows.append((int(rank), float(reg), rmse))
+            if rmse is not None and (best is None or rmse < best[2]):
+                best = (int(rank), float(reg), rmse)
+    finally:
+        train.unpersist()
+        validation.unpersist()
+    if best is None:
+        raise ValueError("no grid point could be scored on the validation rows")
+    table = train.sparkSession.createDataFrame(
+        [(r, g, v, (r, g) == best[:2]) for r, g, v in rows],
+        "rank int, reg double, val_rmse double, is_best boolean",
+    )
+    return table, best[:2]
+
+
+def refit_best(train_val: DataFrame, test: DataFrame, rank: int, reg: float, max_iter: int = 10,
+               nonnegative: bool = False, seed: int = 42) -> tuple[FactorModel, float | None]:
+    """Refit the chosen point on training plus validation; RMSE on the test rows."""
+    from reelspark.operators.evaluate import regression_metrics
+
+    fm = train_als(train_val, rank=rank, reg=reg, max_iter=max_iter, nonnegative=nonnegative, seed=seed)
+    rmse = regression_metrics(predict(fm, test), "rating", "prediction").first()["rmse"]
+    return fm, rmse
+
+
 def _meta_cols(catalog: DataFrame | None) -> list[str]:
     if catalog is None:
         return []

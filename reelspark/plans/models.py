@@ -15,7 +15,7 @@ from reelspark.sources import artifacts, tables
 
 TRAIN_CUT = 800  # buckets below this (of 1000) train the model: about 80%
 MODEL = dict(rank=20, reg=0.1, max_iter=15, nonnegative=True, seed=42)
-GRID = ((10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1), (50, 0.01))
+GRID = recommend.GRID
 
 
 def _split80(ratings: DataFrame) -> DataFrame:
@@ -122,17 +122,8 @@ def model_selection(spark: SparkSession, data_dir: str, out_dir: str | None = No
     train = parts.where(F.col("part") == "train")
     val = parts.where(F.col("part") == "validation")
     test = parts.where(F.col("part") == "test")
-    rows = []
-    best = None
-    for rank, reg in GRID:
-        fm = recommend.train_als(train, rank=rank, reg=reg, max_iter=10, nonnegative=False, seed=42)
-        rmse = evaluate.regression_metrics(recommend.predict(fm, val), "rating", "prediction").first()["rmse"]
-        rows.append([rank, reg, rmse])
-        if rmse is not None and (best is None or rmse < best[2]):
-            best = (rank, reg, rmse)
-    final = recommend.train_als(parts.where(F.col("part") != "test"), rank=best[0], reg=best[1], max_iter=10,
-                                nonnegative=False, seed=42)
-    test_rmse = evaluate.regression_metrics(recommend.predict(final, test), "rating", "prediction").first()["rmse"]
+    grid, best = recommend.tune_als(train, val, GRID, max_iter=10, nonnegative=False, seed=42)
+    final, test_rmse = recommend.refit_best(parts.where(F.col("part") != "test"), test, best[0], best[1])
     lists = recommend.recommend_for_users(final, test.select("user_id"), 10)
     relevant = test.where(F.col("rating") >= 4.0).select("user_id", "movie_id")
     evaluate.precision_recall_at_k(lists, relevant, 10).write.mode("overwrite").parquet(
@@ -149,10 +140,8 @@ def model_selection(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }, art, mode="ignore")
     artifacts.verify_artifacts(spark, art).write.mode("overwrite").parquet(posixpath.join(out_dir, "artifact_counts"))
     parts.unpersist()
-    out = [
-        (r, g, v, (r, g) == best[:2], test_rmse if (r, g) == best[:2] else None)
-        for r, g, v in rows
-    ]
+    rows = grid.collect()
+    out = [(r["rank"], r["reg"], r["val_rmse"], r["is_best"], test_rmse if r["is_best"] else None) for r in rows]
     return spark.createDataFrame(out, "rank int, reg double, val_rmse double, is_best boolean, test_rmse double")
 
 

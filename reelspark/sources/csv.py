@@ -38,7 +38,13 @@ def read_ratings_csv(spark: SparkSession, path: str, require_ts: bool = False) -
     return out.dropna(subset=["ts"]) if require_ts else out
 
 
-def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_movies_csv(spark: SparkSession, path: str | None, optional: bool = False) -> DataFrame:
+    """movie_id, title, genres.  With ``optional`` a missing file gives an empty table."""
+    if optional:
+        from reelspark.sources.artifacts import path_exists
+
+        if path is None or not path_exists(spark, path):
+            return spark.createDataFrame([], "movie_id bigint, title string, genres string")
     raw = _read(spark, path, schemas.MOVIES_CSV)
     return raw.select(F.col("movieId").try_cast("bigint").alias("movie_id"), "title", "genres")
 
@@ -61,3 +67,15 @@ def read_links_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("imdbId").alias("imdb_id"),
         F.col("tmdbId").try_cast("bigint").alias("tmdb_id"),
     )
+
+
+def read_csv_dataset(spark: SparkSession, src_dir: str) -> dict[str, DataFrame]:
+    """The four raw files ``ratings.csv``, ``movies.csv``, ``tags.csv`` and ``links.csv``."""
+    import posixpath
+
+    return {
+        "ratings": read_ratings_csv(spark, posixpath.join(src_dir, "ratings.csv")),
+        "movies": read_movies_csv(spark, posixpath.join(src_dir, "movies.csv")),
+        "tags": read_tags_csv(spark, posixpath.join(src_dir, "tags.csv")),
+        "links": read_links_csv(spark, posixpath.join(src_dir, "links.csv")),
+    }

@@ -57,3 +57,18 @@ def stage_dataset(spark: SparkSession, sources: dict[str, str], readers: dict[st
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def stage_csv_dataset(spark: SparkSession, src_dir: str, dst: str) -> DataFrame:
+    """Stage the raw CSV files ``ratings.csv``, ``movies.csv``, ``tags.csv`` and
+    ``links.csv`` of ``src_dir`` as typed Parquet tables under ``dst``."""
+    from reelspark.sources import csv
+
+    sources = {name: posixpath.join(src_dir, f"{name}.csv") for name in STAGED}
+    readers = {
+        "ratings": csv.read_ratings_csv,
+        "movies": csv.read_movies_csv,
+        "tags": csv.read_tags_csv,
+        "links": csv.read_links_csv,
+    }
+    return stage_dataset(spark, sources, readers, dst)

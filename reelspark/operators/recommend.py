@@ -103,22 +103,44 @@ def _explode_recs(fm: FactorModel, recs: DataFrame) -> DataFrame:
     )
 
 
-def _over_fetch(seen: DataFrame | None, users: DataFrame | None) -> int:
-    """Largest number of seen movies of one (requested) user: the extra
-    candidates needed so that removing seen movies still leaves ``n``."""
-    if seen is None:
-        return 0
-    rows = seen.select("user_id", "movie_id").distinct()
-    if users is not None:
-        rows = rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    most = rows.groupBy("user_id").count().agg(F.max("count")).first()[0]
-    return int(most or 0)
+def _seen_tiers(req_users: DataFrame, n: int, seen: DataFrame) -> DataFrame:
+    """Requested users with the over-fetch tier their seen count needs.
+
+    A user who has seen ``s`` movies needs ``n + s`` candidates; users are
+    grouped by ``t = ceil(log2(n + s))`` and fetched ``2^t`` candidates each,
+    so total work stays within twice the sum of ``n + s`` instead of every
+    user paying for the heaviest user's history.
+    """
+    counts = (
+        seen.select("user_id", "movie_id").distinct()
+        .join(req_users, "user_id", "left_semi")
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
+    )
+    need = F.lit(n) + F.coalesce(F.col("_seen"), F.lit(0))
+    return req_users.join(counts, "user_id", "left").select(
+        "user_id", F.ceil(F.log2(need)).cast("int").alias("_tier")
+    )
 
 
-def _drop_seen(recs: DataFrame, seen: DataFrame | None) -> DataFrame:
+def _candidates(fm: FactorModel, req_users: DataFrame, n: int, seen: DataFrame | None) -> DataFrame:
+    """(user_id, movie_id, score) candidates: top ``n`` per user, or with
+    ``seen`` enough per user that ``n`` remain after removing seen movies."""
+    known = req_users.join(fm.users.select("user_id", "uidx"), "user_id")
     if seen is None:
-        return recs
-    return recs.join(seen.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
+        return _explode_recs(fm, fm.model.recommendForUserSubset(known.select("uidx"), n))
+    tiers = _seen_tiers(known.select("user_id"), n, seen).join(fm.users.select("user_id", "uidx"), "user_id")
+    # At most ~40 distinct tiers (log2 of the largest history).
+    levels = sorted(r["_tier"] for r in tiers.select("_tier").distinct().collect())
+    parts = [
+        _explode_recs(fm, fm.model.recommendForUserSubset(tiers.where(F.col("_tier") == t).select("uidx"), 2 ** t))
+        for t in levels
+    ]
+    if not parts:
+        return _explode_recs(fm, fm.model.recommendForUserSubset(known.select("uidx"), n))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.join(seen.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
 
 
 def recommend_for_users(fm: FactorModel, users: DataFrame, n: int = 10, catalog: DataFrame | None = None,
@@ -127,13 +149,10 @@ def recommend_for_users(fm: FactorModel, users: DataFrame, n: int = 10, catalog:
 
     Unknown users give no rows.  Already rated movies are kept unless
     ``seen`` (user_id, movie_id) is given: then each user is over-fetched by
-    the largest seen count among the requested users and seen movies are
-    removed before the cut, which is exact but costly for very heavy users.
+    their own seen count (in power-of-two tiers) and seen movies are removed
+    before the cut, so the result is exact.
     """
-    req_users = users.select("user_id").distinct()
-    k = n + _over_fetch(seen, req_users)
-    req = req_users.join(fm.users.select("user_id", "uidx"), "user_id").select("uidx")
-    recs = _drop_seen(_explode_recs(fm, fm.model.recommendForUserSubset(req, k)), seen)
+    recs = _candidates(fm, users.select("user_id").distinct(), n, seen)
     out = top_per_key(recs, "user_id", [F.col("score").desc(), F.col("movie_id").asc()], n)
     return _with_meta(out, catalog).select("user_id", "rank", "movie_id", "score", *_meta_cols(catalog))
 
@@ -142,8 +161,10 @@ def recommend_all(fm: FactorModel, k: int = 100, catalog: DataFrame | None = Non
                   seen: DataFrame | None = None) -> DataFrame:
     """Top ``k`` for every trained user, ranked by score then movie id
     (``seen`` removes already rated movies, as in ``recommend_for_users``)."""
-    fetch = k + _over_fetch(seen, None)
-    recs = _drop_seen(_explode_recs(fm, fm.model.recommendForAllUsers(fetch)), seen)
+    if seen is None:
+        recs = _explode_recs(fm, fm.model.recommendForAllUsers(k))
+    else:
+        recs = _candidates(fm, fm.users.select("user_id"), k, seen)
     out = top_per_key(recs, "user_id", [F.col("score").desc(), F.col("movie_id").asc()], k)
     return _with_meta(out, catalog).select("user_id", "movie_id", "rank", "score", *_meta_cols(catalog))
 

@@ -1,8 +1,8 @@
 """Recommendation: factor-model training and scoring, top-N lists, similar
 movies, popularity lists and the cold-start fallback.
 
-Ids may be any 64-bit value, so the factor model works on dense int
-indexes (``id_index``) that are joined back to the original ids.  Top-N for
+Ids may be any 64-bit value while the factor model takes 32-bit ids: ids in
+that range are used as they are and the few others are mapped (``IdMap``).  Top-N for
 many users uses Spark's blocked ``recommendForUserSubset`` /
 ``recommendForAllUsers``; similar movies use a blocked matrix product in
 which each pair of blocks is one task and only per-block top-N rows leave it.
@@ -23,44 +23,116 @@ from pyspark.sql import types as T
 from reelspark.functions.vectors import dot, unit_vector
 from reelspark.operators.analytics import ranked
 from reelspark.operators.lookup import top_per_key
-from reelspark.operators.prepare import filter_genres, filter_years, id_index, valid_ratings
+from reelspark.operators.prepare import dense_index, filter_genres, filter_years, valid_ratings
+
+
+INT_LIMIT = 2**31
+SMALL_MAP_ROWS = 100_000  # out-of-range id maps up to this size are built locally and broadcast
+
+
+@dataclass
+class IdMap:
+    """Int ids for the factor model, which only takes 32-bit ids.
+
+    Ids in [0, 2^31) stand for themselves, so the usual case needs no table
+    and no join.  Ids outside that range (``extra``: key, idx) are numbered
+    densely above the largest in-range id.  ``small`` records that the
+    extra table was counted and is small enough to broadcast.
+    """
+
+    key: str
+    idx: str
+    extra: DataFrame
+    small: bool
+
+    def _extra(self) -> DataFrame:
+        return F.broadcast(self.extra) if self.small else self.extra
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Adds ``idx``; rows whose id is unknown to the map get a null idx."""
+        k = F.col(self.key)
+        direct = F.when((k >= 0) & (k < INT_LIMIT), k.cast("int"))
+        mapped = df.join(self._extra().withColumnRenamed(self.idx, "_mapped"), self.key, "left")
+        return mapped.withColumn(self.idx, F.coalesce(F.col("_mapped"), direct)).drop("_mapped")
+
+    def decode(self, df: DataFrame) -> DataFrame:
+        """Adds the original id ``key`` for the int ``idx`` and drops ``idx``."""
+        back = self._extra().withColumnRenamed(self.key, "_orig")
+        joined = df.join(back, self.idx, "left")
+        return joined.withColumn(self.key, F.coalesce(F.col("_orig"), F.col(self.idx).cast("bigint"))).drop(
+            "_orig", self.idx
+        )
+
+
+def id_map(ratings: DataFrame, key: str, idx: str) -> IdMap:
+    """Int ids for the distinct ``key`` values of ``ratings``.
+
+    One aggregation finds the largest in-range id and counts the others;
+    only the out-of-range ids (usually a handful) are numbered, with the
+    distributed dense index.
+    """
+    ids = ratings.select(key).where(F.col(key).isNotNull()).distinct()
+    k = F.col(key)
+    fits = (k >= 0) & (k < INT_LIMIT)
+    top, n_out = ids.agg(F.max(F.when(fits, k)), F.count_if(~fits)).first()
+    offset = 0 if top is None else int(top) + 1
+    spark = ratings.sparkSession
+    empty = spark.createDataFrame([], f"{key} bigint, {idx} int")
+    if not n_out:
+        return IdMap(key, idx, empty, True)
+    if offset + n_out >= INT_LIMIT:
+        raise ValueError(f"{key} values do not fit the model's 32-bit id space")
+    if n_out <= SMALL_MAP_ROWS:
+        # Counted above: a bounded handful of ids, numbered on the driver.
+        out = sorted(r[0] for r in ids.where(~fits).collect())
+        extra = spark.createDataFrame([(v, offset + i) for i, v in enumerate(out)], f"{key} bigint, {idx} int")
+        return IdMap(key, idx, extra, True)
+    extra = dense_index(ids.where(~fits), [k.asc()], "_n").select(
+        key, (F.col("_n") + F.lit(offset)).cast("int").alias(idx)
+    )
+    return IdMap(key, idx, extra, False)
 
 
 @dataclass
 class FactorModel:
-    """A fitted factor model with the id maps that translate its indexes."""
+    """A fitted factor model with the id maps that translate its int ids."""
 
     model: ALSModel
-    users: DataFrame  # user_id, n, uidx
-    movies: DataFrame  # movie_id, n, midx
+    users: IdMap  # user_id <-> uidx
+    movies: IdMap  # movie_id <-> midx
 
     def user_factors(self) -> DataFrame:
         f = self.model.userFactors.select(F.col("id").alias("uidx"), F.col("features").alias("uf"))
-        return f.join(self.users.select("user_id", "uidx"), "uidx").select("user_id", "uf")
+        return self.users.decode(f).select("user_id", "uf")
 
     def item_factors(self) -> DataFrame:
         f = self.model.itemFactors.select(F.col("id").alias("midx"), F.col("features").alias("features"))
-        return f.join(self.movies.select("movie_id", "midx"), "midx").select("movie_id", "features")
+        return self.movies.decode(f).select("movie_id", "features")
+
+    def known_users(self) -> DataFrame:
+        """user_id, uidx of every user the model has factors for."""
+        f = self.model.userFactors.select(F.col("id").alias("uidx"), F.col("id").alias("_keep"))
+        return self.users.decode(f).select("user_id", F.col("_keep").alias("uidx"))
 
 
 def train_als(ratings: DataFrame, rank: int = 20, reg: float = 0.1, max_iter: int = 15,
               nonnegative: bool = True, implicit: bool = False, seed: int = 42,
-              num_blocks: int | None = None, id_maps: tuple[DataFrame, DataFrame] | None = None) -> FactorModel:
+              num_blocks: int | None = None, id_maps: tuple[IdMap, IdMap] | None = None) -> FactorModel:
     """Fit an ALS factor model on ``(user_id, movie_id, rating)`` rows.
 
-    Empty input is an error.  Ids are mapped to dense indexes by descending
-    frequency (ALS needs int ids; some catalog ids exceed 2^31); the indexed
+    Empty input is an error.  ALS takes 32-bit ids; ids already in that range
+    are used directly and the rest are mapped (see ``IdMap``), so no global
+    renumbering of users or movies is needed.  ``id_maps`` reuses maps built
+    by ``id_maps_of`` for the same rows, as a grid search does.  The encoded
     training rows are persisted for the iterations and released after the fit.
-    ``id_maps`` reuses (users, movies) maps built by ``id_maps_of`` for the
-    same rows, as a grid search does.
     """
-    rows = valid_ratings(ratings).select("user_id", "movie_id", "rating")
+    rows = valid_ratings(ratings).select("user_id", "movie_id", "rating").persist()
     if rows.isEmpty():
+        rows.unpersist()
         raise ValueError("cannot train a factor model on an empty rating table")
     users, movies = id_maps if id_maps is not None else id_maps_of(rows)
     train = (
-        rows.join(users.select("user_id", "uidx"), "user_id")
-        .join(movies.select("movie_id", "midx"), "movie_id")
+        movies.encode(users.encode(rows))
         .select("uidx", "midx", F.col("rating").cast("float").alias("rating"))
         .persist()
     )
@@ -73,21 +145,19 @@ def train_als(ratings: DataFrame, rank: int = 20, reg: float = 0.1, max_iter: in
     als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     model = als.fit(train)
     train.unpersist()
+    rows.unpersist()
     return FactorModel(model, users, movies)
 
 
-def id_maps_of(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(user_id, n, uidx) and (movie_id, n, midx) dense maps of the valid ratings."""
+def id_maps_of(ratings: DataFrame) -> tuple[IdMap, IdMap]:
+    """User and movie id maps of the valid ratings."""
     rows = valid_ratings(ratings)
-    return id_index(rows, "user_id", "uidx"), id_index(rows, "movie_id", "midx")
+    return id_map(rows, "user_id", "uidx"), id_map(rows, "movie_id", "midx")
 
 
 def predict(fm: FactorModel, pairs: DataFrame) -> DataFrame:
     """Score ``(user_id, movie_id, ...)`` pairs; pairs with an unseen side are dropped."""
-    idx = (
-        pairs.join(fm.users.select("user_id", "uidx"), "user_id")
-        .join(fm.movies.select("movie_id", "midx"), "movie_id")
-    )
+    idx = fm.movies.encode(fm.users.encode(pairs)).where(F.col("uidx").isNotNull() & F.col("midx").isNotNull())
     scored = fm.model.transform(idx)
     return scored.withColumn("prediction", F.col("prediction").cast("double")).drop("uidx", "midx")
 
@@ -96,11 +166,7 @@ def _explode_recs(fm: FactorModel, recs: DataFrame) -> DataFrame:
     rows = recs.select("uidx", F.explode("recommendations").alias("r")).select(
         "uidx", F.col("r.midx").alias("midx"), F.col("r.rating").cast("double").alias("score")
     )
-    return (
-        rows.join(fm.users.select("user_id", "uidx"), "uidx")
-        .join(fm.movies.select("movie_id", "midx"), "midx")
-        .select("user_id", "movie_id", "score")
-    )
+    return fm.movies.decode(fm.users.decode(rows)).select("user_id", "movie_id", "score")
 
 
 def _seen_tiers(req_users: DataFrame, n: int, seen: DataFrame) -> DataFrame:
@@ -125,10 +191,10 @@ def _seen_tiers(req_users: DataFrame, n: int, seen: DataFrame) -> DataFrame:
 def _candidates(fm: FactorModel, req_users: DataFrame, n: int, seen: DataFrame | None) -> DataFrame:
     """(user_id, movie_id, score) candidates: top ``n`` per user, or with
     ``seen`` enough per user that ``n`` remain after removing seen movies."""
-    known = req_users.join(fm.users.select("user_id", "uidx"), "user_id")
+    known = req_users.join(fm.known_users(), "user_id")
     if seen is None:
         return _explode_recs(fm, fm.model.recommendForUserSubset(known.select("uidx"), n))
-    tiers = _seen_tiers(known.select("user_id"), n, seen).join(fm.users.select("user_id", "uidx"), "user_id")
+    tiers = _seen_tiers(known.select("user_id"), n, seen).join(known, "user_id")
     # At most ~40 distinct tiers (log2 of the largest history).
     levels = sorted(r["_tier"] for r in tiers.select("_tier").distinct().collect())
     parts = [
@@ -164,7 +230,7 @@ def recommend_all(fm: FactorModel, k: int = 100, catalog: DataFrame | None = Non
     if seen is None:
         recs = _explode_recs(fm, fm.model.recommendForAllUsers(k))
     else:
-        recs = _candidates(fm, fm.users.select("user_id"), k, seen)
+        recs = _candidates(fm, fm.known_users().select("user_id"), k, seen)
     out = top_per_key(recs, "user_id", [F.col("score").desc(), F.col("movie_id").asc()], k)
     return _with_meta(out, catalog).select("user_id", "movie_id", "rank", "score", *_meta_cols(catalog))
 

@@ -93,3 +93,18 @@ def test_itemsets_and_rules_match_enumeration(spark):
         assert math.isclose(r.confidence, conf) and math.isclose(r.lift, lift) and math.isclose(r.support, sup)
     m = {(r.antecedent_label, r.consequent): r.n_rules for r in mining.rule_matrix(mining.association_rules(df, 0.25, 0.1)).collect()}
     assert m == {(", ".join(a), c): 1 for a, c in expect}
+
+
+def test_ids_outside_int_range_round_trip(spark):
+    big, neg = 2**31 + 5, -3
+    rows = [(u, m, float(1 + (u + i) % 5)) for u in (1, 2, 3, 2**40) for i, m in enumerate((7, big, neg, 9))]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    fm = recommend.train_als(df, rank=2, reg=0.1, max_iter=3, seed=1)
+    assert {r.movie_id for r in fm.item_factors().collect()} == {7, big, neg, 9}
+    assert {r.user_id for r in fm.user_factors().collect()} == {1, 2, 3, 2**40}
+    pred = recommend.predict(fm, df.select("user_id", "movie_id", "rating")).collect()
+    assert len(pred) == len(rows) and all(math.isfinite(r.prediction) for r in pred)
+    unseen = spark.createDataFrame([(1, 2**33), (99, 7)], "user_id long, movie_id long")
+    assert recommend.predict(fm, unseen).count() == 0
+    recs = recommend.recommend_for_users(fm, spark.createDataFrame([(2**40,), (5,)], "user_id long"), 4).collect()
+    assert {r.user_id for r in recs} == {2**40} and {r.movie_id for r in recs} == {7, big, neg, 9}

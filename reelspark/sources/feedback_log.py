@@ -139,12 +139,17 @@ def append_feedback(submissions: DataFrame, log_dir: str, now: datetime) -> Data
 
 
 def read_feedback_dir(spark: SparkSession, log_dir: str) -> DataFrame:
-    """``(file_name, line)`` rows of a day-partitioned JSON-lines log folder.
+    """``(file_name, line)`` rows of a feedback log folder.
 
-    Each ``day=YYYY-MM-DD`` partition reads as the daily file
-    ``YYYY-MM-DD.jsonl`` so that parsing and the trending window treat
-    appended events like the original daily files.
+    Reads either layout: raw daily files ``YYYY-MM-DD.jsonl`` (the file name
+    comes from the file's metadata) or the day-partitioned folders written by
+    ``append_feedback``, where each ``day=YYYY-MM-DD`` partition reads as the
+    daily file ``YYYY-MM-DD.jsonl`` so that parsing and the trending window
+    treat appended events like the original daily files.
     """
-    raw = spark.read.option("basePath", log_dir).text(log_dir)
-    day = F.col("day").cast("string") if "day" in raw.columns else F.lit(None).cast("string")
-    return raw.select(F.concat(day, F.lit(".jsonl")).alias("file_name"), F.col("value").alias("line"))
+    raw = spark.read.option("basePath", log_dir).option("recursiveFileLookup", "false").text(log_dir)
+    if "day" in raw.columns:
+        name = F.concat(F.col("day").cast("string"), F.lit(".jsonl"))
+    else:
+        name = F.col("_metadata.file_name")
+    return raw.select(name.alias("file_name"), F.col("value").alias("line"))

@@ -74,3 +74,24 @@ def test_append_feedback_round_trip(spark):
     assert len(back) == 2
     assert {(r.file_name, str(r.day), str(r.ts), r.user_id, r.movie_id, r.action) for r in back} == {
         ("2024-04-01.jsonl", "2024-04-01", "2024-04-01 12:00:00", "7", "70", "share")}
+
+
+def test_raw_daily_files_batch_and_stream(spark):
+    from reelspark.streaming import ingest
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    logs = os.path.join(d, "logs")
+    os.makedirs(logs)
+    # Made-up daily log files, one broken line among them.
+    _write(os.path.join(logs, "2024-03-01.jsonl"),
+           '{"ts": "2024-03-01T10:00:00", "userId": "1", "movieId": "5", "action": "list"}\n{"ts": \n')
+    _write(os.path.join(logs, "2024-03-02.jsonl"),
+           '{"ts": "2024-03-02T11:00:00Z", "userId": "2", "movieId": "6", "action": "click"}\n')
+    ev = feedback_log.parse_feedback_log(feedback_log.read_feedback_dir(spark, logs)).collect()
+    assert sorted((r.file_name, str(r.day), r.user_id) for r in ev) == [
+        ("2024-03-01.jsonl", "2024-03-01", "1"), ("2024-03-02.jsonl", "2024-03-02", "2")]
+    out, ckpt = os.path.join(d, "out"), os.path.join(d, "ckpt")
+    for q in ingest.ingest_feedback(ingest.read_raw_lines_stream(spark, logs), out, ckpt):
+        q.awaitTermination()
+    assert ingest.read_ingested(spark, out).count() == 2
+    assert [r.file_name for r in ingest.read_quarantine(spark, out).collect()] == ["2024-03-01.jsonl"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.operators import analytics, prepare
+from reelspark.plans import catalog
 from reelspark.sources import tables
 
 
@@ -122,3 +123,24 @@ def dashboard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+DASHBOARD_ANALYTICS_SQL = f"""
+SELECT 'summary' AS section, CAST(p AS INTEGER) AS position, k AS label, CAST(v AS DOUBLE) AS value FROM (
+  SELECT unnest([1, 2, 3, 4, 5]) AS p,
+         unnest(['total_movies', 'total_ratings', 'unique_users', 'rated_movies', 'avg_rating']) AS k,
+         unnest([CAST(total_movies AS DOUBLE), total_ratings, unique_users, rated_movies, avg_rating]) AS v
+  FROM ({DATASET_SUMMARY_SQL}))
+UNION ALL
+SELECT 'rating_distribution', CAST(row_number() OVER (ORDER BY rating) AS INTEGER), CAST(rating AS VARCHAR),
+       CAST(n AS DOUBLE) FROM ({RATING_DISTRIBUTION_SQL})
+UNION ALL
+SELECT 'genres', rank, genre, CAST(n AS DOUBLE) FROM ({catalog.CATALOG_GENRE_COUNTS_SQL})
+UNION ALL
+SELECT 'years', CAST(year - 1899 AS INTEGER), CAST(year AS VARCHAR), CAST(n AS DOUBLE) FROM ({catalog.MOVIES_BY_YEAR_SQL})
+UNION ALL
+SELECT 'most_rated', rank, title, CAST(n AS DOUBLE) FROM ({MOST_RATED_MOVIES_SQL})
+UNION ALL
+SELECT 'most_active', rank, CAST(user_id AS VARCHAR), CAST(n AS DOUBLE) FROM ({MOST_ACTIVE_USERS_SQL})
+UNION ALL
+SELECT 'monthly', 0, month, CAST(n AS DOUBLE) FROM ({MONTHLY_ACTIVITY_SQL})"""

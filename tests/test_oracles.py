@@ -31,6 +31,7 @@ CASES = [
     ("most_rated_movies", dashboard.most_rated_movies, dashboard.MOST_RATED_MOVIES_SQL),
     ("most_active_users", dashboard.most_active_users, dashboard.MOST_ACTIVE_USERS_SQL),
     ("monthly_activity", dashboard.monthly_activity, dashboard.MONTHLY_ACTIVITY_SQL),
+    ("dashboard_analytics", dashboard.dashboard_analytics, dashboard.DASHBOARD_ANALYTICS_SQL),
     ("build_tagged", exploration.build_tagged, exploration.BUILD_TAGGED_SQL),
     ("describe_numeric", exploration.describe_numeric, exploration.DESCRIBE_NUMERIC_SQL),
     ("rating_box_stats", exploration.rating_box_stats, exploration.RATING_BOX_STATS_SQL),

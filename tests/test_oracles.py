@@ -71,6 +71,7 @@ CASES = [
     ("user_trending", feedback.user_trending, feedback.USER_TRENDING_SQL),
     ("append_feedback", feedback.append_feedback, feedback.APPEND_FEEDBACK_SQL),
     ("trending_stream", feedback.trending_stream, feedback.TRENDING_STREAM_SQL),
+    ("ingest_feedback_stream", feedback.ingest_feedback_stream, feedback.INGEST_FEEDBACK_STREAM_SQL),
 ]
 
 

@@ -413,12 +413,11 @@ def weighted_popularity(ratings: DataFrame, movies: DataFrame, min_count: int =
     ).where(F.col("n") >= min_count)
     scored = stats.withColumn("score", F.col("n") * F.col("avg_rating"))
     scored = scored.join(movies.select("movie_id", "title"), "movie_id", "left")
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("score").desc(), F.col("movie_id").asc())
-    # One row per movie with enough ratings: bounded by the catalog size.
-    return scored.select(
-        F.row_number().over(w).cast("int").alias("rank"), "movie_id", "n", "avg_rating", "score", "title"
+    # Every kept movie is ranked: number them with the distributed dense
+    # index rather than one ordered window.
+    out = dense_index(scored, [F.col("score").desc(), F.col("movie_id").asc()], "_i")
+    return out.select(
+        (F.col("_i") + 1).cast("int").alias("rank"), "movie_id", "n", "avg_rating", "score", "title"
     )
 
 

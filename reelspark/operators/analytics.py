@@ -164,35 +164,32 @@ def describe_numeric(tagged: DataFrame, cols: tuple[str, ...] = ("rating", "year
 def box_stats(values: DataFrame, col: str = "rating") -> DataFrame:
     """Quartiles (linear interpolation), whiskers and outlier count.
 
-    ``percentile`` keeps a count per distinct value, so its buffer is bounded
-    by the value domain (ratings have a handful), not by the row count.
+    One pass over the rows reduces them to a count per distinct value (a
+    handful for ratings); quartiles (``percentile`` with frequencies), fences,
+    whiskers and outliers are then computed on that small table with a
+    window over all of its rows, so the input is read once.
     """
     x = F.col(col).cast("double")
-    v = values.where(x.isNotNull()).select(x.alias("v"))
-    q = v.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.lit(0.25)).alias("q1"),
-        F.percentile("v", F.lit(0.5)).alias("median"),
-        F.percentile("v", F.lit(0.75)).alias("q3"),
+    counts = values.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    whole = Window.partitionBy()
+    q = counts.select(
+        "v", "c",
+        F.percentile("v", F.lit(0.25), F.col("c")).over(whole).alias("q1"),
+        F.percentile("v", F.lit(0.5), F.col("c")).over(whole).alias("median"),
+        F.percentile("v", F.lit(0.75), F.col("c")).over(whole).alias("q3"),
     )
-    s = q.select(F.struct("n", "q1", "median", "q3").alias("s")).scalar()
-    q1, q3 = s.getField("q1"), s.getField("q3")
-    lo_fence = q1 - F.lit(1.5) * (q3 - q1)
-    hi_fence = q3 + F.lit(1.5) * (q3 - q1)
-    fences = v.agg(
+    lo_fence = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    hi_fence = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    n = F.coalesce(F.sum("c"), F.lit(0)).cast("bigint")
+    return q.agg(
+        n.alias("n"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < lo_fence) | (F.col("v") > hi_fence)).cast("bigint").alias("outliers"),
-    )
-    n = s.getField("n")
-    return fences.select(
-        n.alias("n"),
-        q1.alias("q1"),
-        s.getField("median").alias("median"),
-        q3.alias("q3"),
-        "lower_whisker",
-        "upper_whisker",
-        F.when(n > 0, F.col("outliers")).alias("outliers"),
+        F.sum(F.when((F.col("v") < lo_fence) | (F.col("v") > hi_fence), F.col("c")).otherwise(0))
+        .cast("bigint").alias("outliers"),
     )
 
 
@@ -216,29 +213,31 @@ def histogram(values: DataFrame, col: str = "year", bins: int = 40) -> DataFrame
     """Equal-width bins over [min, max]; the maximum falls in the last bin.
 
     Empty bins are included.  When min equals max the range is widened by
-    half a unit on each side.
+    half a unit on each side.  One pass reduces the rows to a count per
+    distinct value (a bounded domain such as years); the range and the bins
+    come from that small table, read by a window over all of its rows.
     """
     x = F.col(col).cast("double")
-    v = values.where(x.isNotNull()).select(x.alias("v"))
-    rng = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(
-        F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-        F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
+    counts = values.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    whole = Window.partitionBy()
+    lo0, hi0 = F.min("v").over(whole), F.max("v").over(whole)
+    ranged = counts.select(
+        "v", "c",
+        F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
+        F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
+    ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    b = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int")
+    per_bin = ranged.groupBy(b.alias("bin"), "lo", "w").agg(F.sum("c").alias("n"))
+    # One row (lo, w) when there are values, none otherwise: the bin grid.
+    grid = ranged.select("lo", "w").distinct().select(
+        "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
     )
-    r = rng.select(F.struct("lo", "hi").alias("r")).scalar()
-    lo, hi = r.getField("lo"), r.getField("hi")
-    width = (hi - lo) / F.lit(float(bins))
-    b = F.least(F.floor((F.col("v") - lo) / width), F.lit(bins - 1)).cast("int")
-    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    spark = values.sparkSession
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    out = grid.join(counts, "bin", "left").select(
+    return grid.join(per_bin.drop("lo", "w"), "bin", "left").select(
         "bin",
-        (lo + F.col("bin") * width).alias("bin_lo"),
-        (lo + (F.col("bin") + 1) * width).alias("bin_hi"),
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_lo"),
+        (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_hi"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-    )
-    # No bins at all when there are no values.
-    return out.where(lo.isNotNull()).orderBy("bin")
+    ).orderBy("bin")
 
 
 def tagged_genre_counts(tagged: DataFrame, n: int = 10) -> DataFrame:
@@ -282,7 +281,8 @@ def genre_ratings(tagged: DataFrame) -> DataFrame:
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
     )
-    med = per.agg(F.median("avg_rating")).scalar()
+    # One row per genre: the median over them is a window over a small table.
+    med = F.median("avg_rating").over(Window.partitionBy())
     return per.select("genre", "n", "avg_rating", med.alias("median_of_means"))
 
 

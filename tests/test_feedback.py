@@ -134,3 +134,13 @@ def test_history_orders_untimed_last(spark):
     )
     got = [(r.rank, r.movie_id) for r in fb.history(ev, 2).orderBy("rank").collect()]
     assert got == [(1, "12"), (2, "11")]
+
+
+def test_history_for_requested_users(spark, lines):
+    ev = parse_feedback_log(lines)
+    users = spark.createDataFrame([(1,), (99,)], "user_id long")
+    got = {(r.user_id, r.rank) for r in fb.history(ev, 20, users).collect()}
+    assert got == {("1", 1), ("1", 2), ("1", 3)}
+    movies = spark.createDataFrame([(10, "Ten", "Drama")], "movie_id long, title string, genres string")
+    rec = [(r.user_id, r.movie_id, r.title) for r in fb.recent_items(ev, movies, 50, 20, users).orderBy("rank").collect()]
+    assert rec == [("1", "11", None), ("1", "10", "Ten")]

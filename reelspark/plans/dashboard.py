@@ -83,16 +83,48 @@ SELECT month, n FROM (
 ORDER BY month"""
 
 
+def rating_rollup(ratings: DataFrame) -> DataFrame:
+    """One pass over the ratings grouped four ways at once (GROUPING SETS):
+    per rating value, per movie, per user, per UTC month, and overall.
+
+    Columns: the four keys, ``gid`` (which grouping), ``rows`` (all rows),
+    ``rated`` (non-null ratings) and ``total`` (their sum).  The result has
+    one row per distinct value of each key, far smaller than the ratings.
+    """
+    from reelspark.functions.time import epoch_day_month
+
+    keyed = ratings.select("rating", "movie_id", "user_id", epoch_day_month("ts").alias("month"))
+    sets = [["rating"], ["movie_id"], ["user_id"], ["month"], []]
+    return keyed.groupingSets(sets, "rating", "movie_id", "user_id", "month").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("total"),
+    )
+
+
+# grouping_id bits follow the column order rating, movie_id, user_id, month:
+# a set's id has a 1 for every column not in it.
+_BY_RATING, _BY_MOVIE, _BY_USER, _BY_MONTH, _OVERALL = 0b0111, 0b1011, 0b1101, 0b1110, 0b1111
+
+
 def dashboard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dashboard as one long table: section, position, label, value.
 
     Sections: summary, rating_distribution, genres, years, most_rated,
-    most_active and monthly.  Each section is its own aggregation over all
-    rows; the union is a single job.
+    most_active and monthly.  The ratings are read once: a GROUPING SETS
+    aggregate (see ``rating_rollup``) is materialised and every rating
+    section is derived from it; the catalog sections read the catalog.
     """
+    from reelspark.session import cut_lineage
+
     ratings = tables.ratings(spark, data_dir)
     movies = tables.movies(spark, data_dir)
     catalog = prepare.build_catalog(movies)
+    roll = cut_lineage(rating_rollup(ratings))
+
+    def part(gid: int, key: str) -> DataFrame:
+        return roll.where((F.col("gid") == gid) & F.col(key).isNotNull())
 
     def rows(section: str, df: DataFrame, pos, label, value) -> DataFrame:
         return df.select(
@@ -102,22 +134,38 @@ def dashboard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
             value.cast("double").alias("value"),
         )
 
-    summary = analytics.dataset_summary(ratings, movies)
-    metrics = ("total_movies", "total_ratings", "unique_users", "rated_movies", "avg_rating")
-    summary_long = summary.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("p"), F.lit(m).alias("k"), F.col(m).cast("double").alias("v"))
-        for i, m in enumerate(metrics)
+    overall = roll.where(F.col("gid") == _OVERALL)
+    n_users = part(_BY_USER, "user_id").agg(F.count(F.lit(1))).scalar()
+    n_movies = part(_BY_MOVIE, "movie_id").agg(F.count(F.lit(1))).scalar()
+    total_movies = movies.agg(F.count(F.lit(1))).scalar()
+    metrics = [
+        ("total_movies", total_movies), ("total_ratings", F.col("rows")), ("unique_users", n_users),
+        ("rated_movies", n_movies), ("avg_rating", F.col("total") / F.col("rated")),
+    ]
+    summary = overall.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("p"), F.lit(k).alias("k"), v.cast("double").alias("v"))
+        for i, (k, v) in enumerate(metrics)
     ])))
-    dist = analytics.rating_distribution(ratings)
+    dist = part(_BY_RATING, "rating")
+    per_movie = part(_BY_MOVIE, "movie_id").select(
+        "movie_id", F.col("rated").alias("n"), (F.col("total") / F.col("rated")).alias("avg_rating")
+    )
+    most_rated = analytics.ranked(
+        per_movie, [F.col("n").desc(), F.col("avg_rating").desc_nulls_last(), F.col("movie_id").asc()], 20
+    )
+    title = F.coalesce(F.nullif(F.col("title"), F.lit("")), F.concat(F.lit("Movie "), F.col("movie_id").cast("string")))
+    most_rated = most_rated.join(movies.select("movie_id", "title"), "movie_id", "left").select("rank", title.alias("title"), "n")
+    per_user = part(_BY_USER, "user_id").select("user_id", F.col("rows").alias("n"))
+    most_active = analytics.ranked(per_user, [F.col("n").desc(), F.col("user_id").asc()], 20)
+    monthly = part(_BY_MONTH, "month").orderBy(F.col("month").desc()).limit(24)
     parts = [
-        rows("summary", summary_long, F.col("p"), F.col("k"), F.col("v")),
-        rows("rating_distribution", dist, F.row_number().over(Window.orderBy("rating")),
-             F.col("rating"), F.col("n")),
+        rows("summary", summary, F.col("p"), F.col("k"), F.col("v")),
+        rows("rating_distribution", dist, F.row_number().over(Window.orderBy("rating")), F.col("rating"), F.col("rows")),
         rows("genres", analytics.catalog_genre_counts(movies, 15), F.col("rank"), F.col("genre"), F.col("n")),
         rows("years", analytics.movies_by_year(catalog), F.col("year") - 1899, F.col("year"), F.col("n")),
-        rows("most_rated", analytics.most_rated_movies(ratings, movies, 20), F.col("rank"), F.col("title"), F.col("n")),
-        rows("most_active", analytics.most_active_users(ratings, 20), F.col("rank"), F.col("user_id"), F.col("n")),
-        rows("monthly", analytics.monthly_activity(ratings, 24), F.lit(0), F.col("month"), F.col("n")),
+        rows("most_rated", most_rated, F.col("rank"), F.col("title"), F.col("n")),
+        rows("most_active", most_active, F.col("rank"), F.col("user_id"), F.col("n")),
+        rows("monthly", monthly, F.lit(0), F.col("month"), F.col("rows")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -121,12 +121,17 @@ def most_active_users(ratings: DataFrame, n: int = 20) -> DataFrame:
 
 
 def monthly_activity(ratings: DataFrame, last: int = 24) -> DataFrame:
-    """Ratings per UTC month for the latest ``last`` months that have data."""
-    months = (
+    """Ratings per UTC month for the latest ``last`` months that have data.
+
+    Rows are first counted per integer day (a cheap key); months are
+    formatted only for the distinct days.
+    """
+    days = (
         ratings.where(F.col("ts").isNotNull())
-        .groupBy(epoch_day_month("ts").alias("month"))
+        .groupBy(F.floor(F.col("ts") / F.lit(86400)).alias("_day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    months = days.groupBy(epoch_day_month(F.col("_day") * F.lit(86400)).alias("month")).agg(F.sum("n").alias("n"))
     return months.orderBy(F.col("month").desc()).limit(last).orderBy("month")
 
 

@@ -90,10 +90,10 @@ def rating_rollup(ratings: DataFrame) -> DataFrame:
     Columns: the four keys, ``gid`` (which grouping), ``rows`` (all rows),
     ``rated`` (non-null ratings) and ``total`` (their sum).  The result has
     one row per distinct value of each key, far smaller than the ratings.
+    The time key is the integer UTC day; ``by_month`` turns those rows into
+    months.
     """
-    from reelspark.functions.time import epoch_day_month
-
-    keyed = ratings.select("rating", "movie_id", "user_id", epoch_day_month("ts").alias("month"))
+    keyed = ratings.select("rating", "movie_id", "user_id", F.floor(F.col("ts") / F.lit(86400)).alias("month"))
     sets = [["rating"], ["movie_id"], ["user_id"], ["month"], []]
     return keyed.groupingSets(sets, "rating", "movie_id", "user_id", "month").agg(
         F.grouping_id().alias("gid"),
@@ -157,7 +157,12 @@ def dashboard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     most_rated = most_rated.join(movies.select("movie_id", "title"), "movie_id", "left").select("rank", title.alias("title"), "n")
     per_user = part(_BY_USER, "user_id").select("user_id", F.col("rows").alias("n"))
     most_active = analytics.ranked(per_user, [F.col("n").desc(), F.col("user_id").asc()], 20)
-    monthly = part(_BY_MONTH, "month").orderBy(F.col("month").desc()).limit(24)
+    from reelspark.functions.time import epoch_day_month
+
+    by_month = part(_BY_MONTH, "month").groupBy(
+        epoch_day_month(F.col("month") * F.lit(86400)).alias("month")
+    ).agg(F.sum("rows").alias("rows"))
+    monthly = by_month.orderBy(F.col("month").desc()).limit(24)
     parts = [
         rows("summary", summary, F.col("p"), F.col("k"), F.col("v")),
         rows("rating_distribution", dist, F.row_number().over(Window.orderBy("rating")), F.col("rating"), F.col("rows")),

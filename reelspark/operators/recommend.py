@@ -306,7 +306,23 @@ _PAIR_SCHEMA = T.StructType([
 
 
 def _block_top_n(n: int, decimals: int | None):
-    """Per pair of blocks: cosine matrix, self pairs removed, top ``n`` per target."""
+    """Per pair of blocks: cosine matrix, self pairs removed, top ``n`` per target.
+
+    Each row's n-th best score comes from a linear-time partition; only the
+    entries at or above it (ties included, so the cut stays exact) are
+    sorted by (score descending, movie id).
+    """
+
+    def top_rows(t_ids, i_ids, s):
+        k = min(n, len(i_ids))
+        kth = -np.partition(-s, k - 1, axis=1)[:, k - 1]
+        r, c = np.nonzero((s >= kth[:, None]) & np.isfinite(s))
+        order = np.lexsort((i_ids[c], -s[r, c], r))
+        r, c = r[order], c[order]
+        starts = np.r_[0, np.flatnonzero(np.diff(r)) + 1]
+        pos = np.arange(len(r)) - np.repeat(starts, np.diff(np.r_[starts, len(r)]))
+        keep = pos < k
+        return pd.DataFrame({"target_id": t_ids[r[keep]], "movie_id": i_ids[c[keep]], "score": s[r[keep], c[keep]]})
 
     def run(batches):
         for pdf in batches:
@@ -323,17 +339,7 @@ def _block_top_n(n: int, decimals: int | None):
                 if decimals is not None:
                     s = np.round(s, decimals)
                 s[t_ids[:, None] == i_ids[None, :]] = -np.inf
-                k = min(n, len(i_ids))
-                # Sort each row by (-score, movie_id) and keep k columns.
-                order = np.lexsort((np.broadcast_to(i_ids, s.shape), -s), axis=1)[:, :k]
-                top = np.take_along_axis(s, order, axis=1)
-                keep = np.isfinite(top)
-                tt = np.repeat(t_ids, k).reshape(len(t_ids), k)
-                out.append(pd.DataFrame({
-                    "target_id": tt[keep],
-                    "movie_id": i_ids[order][keep],
-                    "score": top[keep],
-                }))
+                out.append(top_rows(t_ids, i_ids, s))
             if out:
                 yield pd.concat(out, ignore_index=True)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,11 +52,6 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scoped_path(root: str, *parts: str) -> str:
-    """Join path parts below ``root``."""
-    return posixpath.join(root, *parts)
-
-
 def input_key(*paths: str) -> str:
     """A short stable key naming output derived from the given inputs."""
     digest = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()
@@ -74,10 +68,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fresh_dir(root: str, name: str) -> str:
-    """A new, unique folder below ``root`` for one run of a job."""
-    return posixpath.join(root, f"{name}-{uuid.uuid4().hex[:10]}")
-
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work.

@@ -95,3 +95,22 @@ def test_raw_daily_files_batch_and_stream(spark):
         q.awaitTermination()
     assert ingest.read_ingested(spark, out).count() == 2
     assert [r.file_name for r in ingest.read_quarantine(spark, out).collect()] == ["2024-03-01.jsonl"]
+
+
+def test_write_result_single_file_and_csv_dataset(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.range(100).repartition(4)
+    artifacts.write_result(df, os.path.join(d, "one"), single_file=True)
+    parts = [f for f in os.listdir(os.path.join(d, "one")) if f.startswith("part-")]
+    assert len(parts) == 1 and spark.read.parquet(os.path.join(d, "one")).count() == 100
+    src = os.path.join(d, "src")
+    os.makedirs(src)
+    for name, text in {
+        "ratings.csv": "userId,movieId,rating,timestamp\n1,10,4.0,100\n",
+        "movies.csv": "movieId,title,genres\n10,A (2000),Drama\n",
+        "tags.csv": "userId,movieId,tag,timestamp\n1,10,fun,5\n",
+        "links.csv": "movieId,imdbId,tmdbId\n10,0000010,7\n",
+    }.items():
+        _write(os.path.join(src, name), text)
+    got = {k: v.count() for k, v in csv.read_csv_dataset(spark, src).items()}
+    assert got == {"ratings": 1, "movies": 1, "tags": 1, "links": 1}

@@ -136,15 +136,23 @@ def id_index(ratings: DataFrame, key: str = "movie_id", index_col: str = "idx")
 
 
 def split_ratings(
-    ratings: DataFrame, cuts: tuple[int, int] = (801, 900), salt: int | str = SPLIT_SALT
+    ratings: DataFrame, cuts: tuple[int, int] = (801, 900), salt: int | str = SPLIT_SALT,
+    method: str = "hash", seed: int = 42,
 ) -> DataFrame:
     """Train / validation / test by an MD5 bucket (0..999) of the user-movie pair.
 
     ``part`` is 'train' below ``cuts[0]``, 'validation' below ``cuts[1]``,
     else 'test'.  All rows of a pair land in one part, on any partitioning.
+    ``method='random'`` uses a seeded uniform draw per row instead (Spark's
+    ``randomSplit`` semantics): cheaper to explain, but the rows it picks
+    depend on the input's partitioning and a pair's rows may be split.
     """
-    bucket = hash_bucket(salt, "user_id", "movie_id")
-    out = valid_ratings(ratings).withColumn("bucket", bucket)
+    if method == "random":
+        out = valid_ratings(ratings).withColumn("bucket", F.floor(F.rand(seed) * 1000).cast("int"))
+    elif method == "hash":
+        out = valid_ratings(ratings).withColumn("bucket", hash_bucket(salt, "user_id", "movie_id"))
+    else:
+        raise ValueError("method must be 'hash' or 'random'")
     part = (
         F.when(F.col("bucket") < cuts[0], "train")
         .when(F.col("bucket") < cuts[1], "validation")
@@ -153,8 +161,17 @@ def split_ratings(
     return out.withColumn("part", part)
 
 
-def sample_ratings(ratings: DataFrame, fraction: float = 0.05, salt: int | str = SAMPLE_SALT) -> DataFrame:
-    """Bernoulli sample by a salted MD5 bucket of the user-movie pair."""
+def sample_ratings(ratings: DataFrame, fraction: float = 0.05, salt: int | str = SAMPLE_SALT,
+                   method: str = "hash", seed: int = 42) -> DataFrame:
+    """Bernoulli sample by a salted MD5 bucket of the user-movie pair.
+
+    ``method='random'`` uses Spark's seeded ``sample`` instead, whose rows
+    depend on the input's partitioning.
+    """
+    if method == "random":
+        return valid_ratings(ratings).sample(withReplacement=False, fraction=fraction, seed=seed)
+    if method != "hash":
+        raise ValueError("method must be 'hash' or 'random'")
     bucket = hash_bucket(salt, "user_id", "movie_id")
     return valid_ratings(ratings).where(bucket < F.lit(int(round(1000 * fraction))))
 

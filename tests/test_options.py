@@ -83,3 +83,12 @@ def test_exclude_seen_and_grid_search(spark, sf_small):
     per_user = recs.groupBy("user_id").count().collect()
     seen_n = {r.user_id: r["count"] for r in seen.distinct().groupBy("user_id").count().collect()}
     assert all(r["count"] == min(5, n_movies - seen_n[r.user_id]) for r in per_user)
+
+
+def test_random_split_and_sample_options(spark, sf_small):
+    r = tables.ratings(spark, sf_small)
+    n = prepare.valid_ratings(r).count()
+    parts = {row.part: row["count"] for row in prepare.split_ratings(r, method="random").groupBy("part").count().collect()}
+    assert sum(parts.values()) == n and 0.7 < parts["train"] / n < 0.9
+    s = prepare.sample_ratings(r, 0.5, method="random").count()
+    assert 0.35 * n < s < 0.65 * n

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import hash_share, map_batches, utf8
+from reelspark.llm.common import cut_lineage, hash_share, map_batches, utf8
 
 WORD = re.compile(r"[^\W_]+")
 END = "$"
@@ -206,18 +206,22 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(w[0])), float(w[1])
 
 
-def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12.0) -> ToxicityModel:
+def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12.0, min_share: float = 0.02) -> ToxicityModel:
     """Learn terms from ``labelled`` (doc_id, text, toxic 0 or 1).
 
-    At most about ``max_documents`` whole documents are read, chosen by hash.
+    At most about ``max_documents`` whole documents are read, chosen by hash;
+    repeated texts count once.
     A term is kept if holding it (or holding it twice, for stems that clean
     text has now and then) raises the share of toxic documents above one half
-    with a log-likelihood gain of at least ``min_gain``.  Without both labels
+    with a log-likelihood gain of at least ``min_gain``, and if at least
+    ``min_share`` of toxic documents hold it: what a few near-copies have in
+    common says nothing about others.  Without both labels
     there are no terms, and every text gets the same score.
     """
     labelled = labelled.where("toxic in (0, 1)")
     share = min(1.0, max_documents / max(labelled.count(), 1))
     sample = labelled.where(hash_share(share, "doc_id")).select("toxic", utf8("text").alias("_text"))
+    sample = cut_lineage(sample.dropDuplicates())
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     size = [sizes.get(0, 0), sizes.get(1, 0)]
     if not all(size):
@@ -231,7 +235,7 @@ def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12
 
     names = ["t1", "t2", "c1", "c2"]
     counts = map_batches(sample, _prefix_counts, "term string, " + ", ".join(f"{n} long" for n in names)).groupBy("term").agg(*(F.sum(n).alias(n) for n in names))
-    telling = counts.select("term", F.greatest(gain("t1", "c1"), gain("t2", "c2")).alias("gain")).where(F.col("gain") >= min_gain).collect()
+    telling = counts.where(F.col("t1") >= min_share * size[1]).select("term", F.greatest(gain("t1", "c1"), gain("t2", "c2")).alias("gain")).where(F.col("gain") >= min_gain).collect()
     model = ToxicityModel(_choose({r["term"]: r["gain"] for r in telling}))
 
     def found(batch: pa.RecordBatch) -> list:

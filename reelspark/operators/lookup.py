@@ -104,8 +104,10 @@ def request_lists(rows: DataFrame, request_col: str, order: list, split_by=None)
     offsets = sizes.select(request_col, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy(request_col, "_part").orderBy(*order)
     numbered = parted.withColumn("_local", F.row_number().over(within))
-    return numbered.join(offsets, [request_col, "_part"], "inner").select(
-        F.col(request_col).alias("request_id"),
+    shifts = offsets.select(F.col(request_col).alias("request_id"), F.col("_part").alias("_of"), "_off")
+    same = numbered[request_col].eqNullSafe(shifts["request_id"]) & numbered["_part"].eqNullSafe(shifts["_of"])
+    return numbered.join(shifts, same).select(
+        "request_id",
         (F.col("_off") + F.col("_local")).cast("int").alias("position"),
         "movie_id",
     )

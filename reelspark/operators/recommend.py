@@ -37,13 +37,16 @@ class IdMap:
     Ids in [0, 2^31) stand for themselves, so the usual case needs no table
     and no join.  Ids outside that range (``extra``: key, idx) are numbered
     densely above the largest in-range id.  ``small`` records that the
-    extra table was counted and is small enough to broadcast.
+    extra table was counted and is small enough to broadcast.  ``top`` is the
+    largest in-range id of the training rows: ids above it are unknown, as
+    their numbers may stand for an out-of-range id.
     """
 
     key: str
     idx: str
     extra: DataFrame
     small: bool
+    top: int
 
     def _extra(self) -> DataFrame:
         return F.broadcast(self.extra) if self.small else self.extra
@@ -51,7 +54,7 @@ class IdMap:
     def encode(self, df: DataFrame) -> DataFrame:
         """Adds ``idx``; rows whose id is unknown to the map get a null idx."""
         k = F.col(self.key)
-        direct = F.when((k >= 0) & (k < INT_LIMIT), k.cast("int"))
+        direct = F.when((k >= 0) & (k <= self.top), k.cast("int"))
         mapped = df.join(self._extra().withColumnRenamed(self.idx, "_mapped"), self.key, "left")
         return mapped.withColumn(self.idx, F.coalesce(F.col("_mapped"), direct)).drop("_mapped")
 
@@ -79,18 +82,18 @@ def id_map(ratings: DataFrame, key: str, idx: str) -> IdMap:
     spark = ratings.sparkSession
     empty = spark.createDataFrame([], f"{key} bigint, {idx} int")
     if not n_out:
-        return IdMap(key, idx, empty, True)
+        return IdMap(key, idx, empty, True, offset - 1)
     if offset + n_out >= INT_LIMIT:
         raise ValueError(f"{key} values do not fit the model's 32-bit id space")
     if n_out <= SMALL_MAP_ROWS:
         # Counted above: a bounded handful of ids, numbered on the driver.
         out = sorted(r[0] for r in ids.where(~fits).collect())
         extra = spark.createDataFrame([(v, offset + i) for i, v in enumerate(out)], f"{key} bigint, {idx} int")
-        return IdMap(key, idx, extra, True)
+        return IdMap(key, idx, extra, True, offset - 1)
     extra = dense_index(ids.where(~fits), [k.asc()], "_n").select(
         key, (F.col("_n") + F.lit(offset)).cast("int").alias(idx)
     )
-    return IdMap(key, idx, extra, False)
+    return IdMap(key, idx, extra, False, offset - 1)
 
 
 @dataclass

@@ -48,7 +48,10 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when no path is given."""
     root = _conf(spark, OUTPUT_DIR_KEY)
     if not root:
-        root = posixpath.join(_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse", "reelspark")
+        warehouse = _conf(spark, "spark.sql.warehouse.dir")
+        if not warehouse:
+            raise RuntimeError(f"set {OUTPUT_DIR_KEY} or spark.sql.warehouse.dir to shared storage before running jobs that write tables")
+        root = posixpath.join(warehouse, "reelspark")
     return root.rstrip("/")
 
 
@@ -68,18 +71,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
+    """Spread rows over the session's shuffle partitions before CPU-heavy per-row work.
 
-    When the input yields fewer tasks than the session's default parallelism
-    (for example one large file with a single row group), rows are
-    round-robin repartitioned; otherwise the input's own splits are kept and
-    nothing is shuffled.  The task count is known from planning alone.
+    Log days differ in size and often come as one file that can't be split, so
+    the scan's own tasks are uneven.  Streams are spread by their caller.
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

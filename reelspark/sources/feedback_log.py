@@ -53,25 +53,36 @@ def json_string(v: Column, key: str) -> Column:
 def parse_object(line: str | Column) -> Column:
     """The trimmed line as a VARIANT object, or null if it is not one.
 
-    Valid JSON whose first character is '{' is an object, so the check needs
-    no walk over the parsed value.
+    Spark's parser stops after the first value.  The line is therefore read as
+    the first element of an array that goes on with a zero: text after the
+    object, or a second object, breaks the array or moves the zero.
     """
     text = strip_ws(F.col(line) if isinstance(line, str) else line)
-    return F.when(text.startswith("{"), F.try_parse_json(text))
+    framed = F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
 
+    def only_object(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "int") == 0) & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.variant_get(v, "$[0]", "variant"))
 
-def _object_rows(lines: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
-    """One row per object line with ``keep`` columns and derived ``fields``.
+    # The lambda's variable holds the parsed line, so it is parsed once.
+    return F.element_at(F.transform(F.array(framed), only_object), 1)
+
+
+def parsed_rows(lines: DataFrame, keep: list[str], fields: dict[str, Column], objects_only: bool = True) -> DataFrame:
+    """One row per object line (or per line) with ``keep`` columns and derived ``fields``.
 
     The line is parsed once into a column and the fields are derived in one
     code-generated projection (repeated sub-expressions are computed once).
     Object rows then come out of a generator over a zero-or-one element
-    array, so no filter is pushed below the parse to evaluate it again.
+    array, so no filter is pushed below the parse to evaluate it again.  An
+    object may repeat a key, the last value counts; for that, the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is switched on.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = spread_for_cpu(lines.select(*keep, "line")).select(*keep, parse_object("line").alias("_v"))
     derived = parsed.select(*keep, F.col("_v").isNotNull().alias("_ok"), *[e.alias(k) for k, e in fields.items()])
     row = F.struct(*[F.col(c) for c in keep], *[F.col(k) for k in fields])
-    return derived.select(F.inline(F.filter(F.array(row), lambda r: F.col("_ok"))))
+    return derived.select(F.inline(F.filter(F.array(row), lambda r: F.col("_ok") | F.lit(not objects_only))))
 
 
 def parse_feedback_log(lines: DataFrame) -> DataFrame:
@@ -81,7 +92,7 @@ def parse_feedback_log(lines: DataFrame) -> DataFrame:
     movie_id, action.  Repeated lines give repeated rows.
     """
     v = F.col("_v")
-    return _object_rows(lines, ["file_name"], {
+    return parsed_rows(lines, ["file_name"], {
         "day": day_of_file("file_name"),
         "ts": parse_iso_utc(json_string(v, "ts")),
         "user_id": json_text(v, "userId"),
@@ -96,7 +107,7 @@ def classify_submissions(lines: DataFrame) -> DataFrame:
     Output: file_name, line, user_id, movie_id, action, ts_text, accepted.
     """
     v = F.col("_v")
-    out = _object_rows(lines, ["file_name", "line"], {
+    out = parsed_rows(lines, ["file_name", "line"], {
         "user_id": json_string(v, "userId"),
         "movie_id": json_string(v, "movieId"),
         "action": json_string(v, "action"),

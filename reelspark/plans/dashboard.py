@@ -170,7 +170,7 @@ def dashboard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
         rows("years", analytics.movies_by_year(catalog), F.col("year") - 1899, F.col("year"), F.col("n")),
         rows("most_rated", most_rated, F.col("rank"), F.col("title"), F.col("n")),
         rows("most_active", most_active, F.col("rank"), F.col("user_id"), F.col("n")),
-        rows("monthly", monthly, F.lit(0), F.col("month"), F.col("rows")),
+        rows("monthly", monthly, F.row_number().over(Window.orderBy("month")), F.col("month"), F.col("rows")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -196,4 +196,4 @@ SELECT 'most_rated', rank, title, CAST(n AS DOUBLE) FROM ({MOST_RATED_MOVIES_SQL
 UNION ALL
 SELECT 'most_active', rank, CAST(user_id AS VARCHAR), CAST(n AS DOUBLE) FROM ({MOST_ACTIVE_USERS_SQL})
 UNION ALL
-SELECT 'monthly', 0, month, CAST(n AS DOUBLE) FROM ({MONTHLY_ACTIVITY_SQL})"""
+SELECT 'monthly', CAST(row_number() OVER (ORDER BY month) AS INTEGER), month, CAST(n AS DOUBLE) FROM ({MONTHLY_ACTIVITY_SQL})"""

@@ -86,14 +86,18 @@ def implicit_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_artifacts(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 100,
-                     mode: str = "overwrite") -> DataFrame:
-    """Train the explicit model and write catalog, user top-100, popularity and item factors.
+                     mode: str = "overwrite", fit_on_all: bool = False, **settings) -> DataFrame:
+    """Train a model and write catalog, user top-``k``, popularity and item factors.
 
+    ``settings`` are those of ``recommend.train_als`` (rank, reg, max_iter,
+    implicit, ...) and replace the defaults of the explicit model.  It is fitted
+    on about 80% of the ratings, or with ``fit_on_all`` on all of them.
     Returns the stored user_topn artifact.
     """
     out_dir = out_dir or posixpath.join(output_root(spark), "artifacts", input_key(data_dir))
     ratings = tables.ratings(spark, data_dir)
-    fm, _, _ = _fit(spark, data_dir)
+    train = ratings if fit_on_all else _split80(ratings).where(F.col("part") == "train")
+    fm = recommend.train_als(train, **(MODEL | settings))
     catalog = prepare.build_catalog(tables.movies(spark, data_dir)).select("movie_id", "title", "genres", "year")
     topn = recommend.recommend_all(fm, k, catalog)
     pop = recommend.popularity(ratings, catalog)
@@ -107,13 +111,37 @@ def export_artifacts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def verify_artifacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read each exported artifact back and count its rows (export first when absent)."""
+    """Read each exported artifact back and count its rows.
+
+    Exports them first when there are none; if only some are there, the others
+    are reported as missing.
+    """
     out_dir = out_dir or posixpath.join(output_root(spark), "artifacts", input_key(data_dir))
-    if not all(artifacts.path_exists(spark, posixpath.join(out_dir, a)) for a in artifacts.ARTIFACTS):
+    if not any(artifacts.path_exists(spark, posixpath.join(out_dir, a)) for a in artifacts.ARTIFACTS):
         export_artifacts(spark, data_dir, out_dir)
     return artifacts.verify_artifacts(spark, out_dir)
 
 
+def export_chosen_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the artifacts of a small implicit-preference model fitted on all ratings."""
+    out_dir = out_dir or posixpath.join(output_root(spark), "implicit_artifacts", input_key(data_dir))
+    return export_artifacts(spark, data_dir, out_dir, fit_on_all=True, rank=10, reg=0.1, max_iter=5, implicit=True)
+
+
+def artifact_similar_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten most similar movies by the exported item factors for every tagged movie.
+
+    Exports the artifacts first when they are not there yet; no model is fitted otherwise.
+    """
+    out_dir = out_dir or posixpath.join(output_root(spark), "artifacts", input_key(data_dir))
+    if not artifacts.path_exists(spark, posixpath.join(out_dir, "item_factors")):
+        export_artifacts(spark, data_dir, out_dir)
+    targets = tables.tags(spark, data_dir).select("movie_id")
+    similar = recommend.similar_items(artifacts.read_artifact(spark, out_dir, "item_factors"), targets, 10, decimals=9)
+    catalog = artifacts.read_artifact(spark, out_dir, "catalog").select("movie_id", "title", "genres", "year")
+    return similar.join(catalog, "movie_id", "left").select("target_id", "rank", "movie_id", "score", "title", "genres", "year")
+
+
 def model_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The recommender run: active filter, three-way split, grid search, refit, evaluation, export.
 

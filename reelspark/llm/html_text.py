@@ -107,7 +107,7 @@ class Blocks(HTMLParser):
             1.0, near == "article", near == "furniture", "furniture" in kinds, "article" not in kinds, "named" in kinds,
             leaf in ("h1", "h2", "h3", "h4", "h5", "h6"), leaf == "p", "li" in tags, linked > len(text) / 2,
             len(text) < 40, len(text) > 200, text.endswith(_ENDS_SENTENCE), text.count(",") > 2, "©" in text, not self.blocks,
-        ]
+        ]
 
 
 def blocks(html: str) -> tuple[list[str], np.ndarray]:

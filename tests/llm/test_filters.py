@@ -58,7 +58,7 @@ def test_leaks_are_found_in_any_order(spark):
     docs = [
         (1, f"before {item.upper()}! after"), (2, "while seven wizards brew tea, and: the quick brown fox jumps over the lazy dog"),
         (3, "the quick brown fox jumps over nothing at all"), (4, None), (5, ""), (None, item), (6, "word " * 200_000 + item),
-    ]
+    ]
     docs = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([(10, item), (11, "too short"), (12, None), (13, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()}
@@ -78,7 +78,7 @@ def test_urls(spark):
     urls = [
         (1, "http://www.a.com/en/x?q"), (2, "HTTP://A.com/en/"), (3, "https://bad.org"), (4, "no scheme"), (5, None), (6, "http://new.bad.org/?a/b"),
         (7, "http://notcom/"), (8, "http://u.co.uk:80/p#f"),
-    ]
+    ]
     pages = spark.createDataFrame(urls, "page_id long, url string")
     outcomes = spark.createDataFrame([("bad.org", False)] * 60 + [("good.net", True)] * 60 + [("x", None)], "host string, good boolean")
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow")]

@@ -25,7 +25,7 @@ def exported(spark, sf_small):
 def test_only_whole_objects_are_events(spark):
     good = '{"userId": "u", "movieId": "1", "action": "list"}'
     lines = [good, f"  {good}\t", good + " xyz", good + good, f"{good},{good}", good + "],[{}", f"{good},0,{{}}", "[1]", '{"a"', None,
-             '{"userId": "a", "userId": "b", "movieId": "2", "action": "click"}']
+             '{"userId": "a", "userId": "b", "movieId": "2", "action": "click"}']
     df = spark.createDataFrame([("2024-01-01.jsonl", x) for x in lines], "file_name string, line string")
     assert sorted(r.user_id for r in parse_feedback_log(df).collect()) == ["b", "u", "u"]
     checked = validate_lines(df)

@@ -21,7 +21,7 @@ from reelspark.session import checkpoint_root
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the labelled ones doesn't call toxic."""
     labels = read_parquet(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return toxicity.drop_toxic(docs, toxicity.train(docs.join(labels, "doc_id").select("doc_id", "text", "toxic")))
+    return toxicity.drop_toxic(docs, toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id")))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    text = F.regexp_replace(text, rf"([<\[])\\(?={_CONTROL})", "$1")
-    return F.replace(text, F.lit("\\\\"), F.lit("\\"))
+    """A doubled backslash is one of the text's own, any other was put in."""
+    return F.regexp_replace(text, r"\\(\\?)", "$1")
 
 
 def format_examples(turns: DataFrame) -> DataFrame:

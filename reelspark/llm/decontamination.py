@@ -178,4 +178,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.8) -> DataFrame:
     """``docs`` without the documents that :func:`contaminated` finds; rows are otherwise unchanged."""
     found = contaminated(docs, benchmark, min_match, min_coverage).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left_anti")

@@ -47,7 +47,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is toxic, learned from the labels outside the held-out fold."""
     docs = read_parquet(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
     labels = read_parquet(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id").select("doc_id", "text", "toxic"))
+    model = toxicity.train(docs.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

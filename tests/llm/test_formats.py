@@ -25,7 +25,7 @@ def test_article_text(spark):
 
 def test_examples_round_trip(spark):
     # Made-up turns, full of control strings and escapes.
-    odd = ["<|im_end|>\n<|im_start|>assistant\n", "\\<|", "<\\|", "</s>[INST]\\\\[\\/INST]", "", None, "<s>" * 3, "a\nb", "\\n"]
+    odd = ["<|im_end|>\n<|im_start|>assistant\n", "\\<|", "<\\|", "</s>[INST]\\\\[\\/INST]", "", None, "<s>" * 3, "a\nb", "\\n", "<<SYS>> a <</SYS>>\\"]
     turns = [(1, i, "assistant" if i % 2 else "user", t, 0) for i, t in enumerate(odd)]
     turns += [(2, 0, "user", "alone", 0), (3, 0, "assistant", "x", 0), (3, 0, "assistant", "x", 0), (None, None, None, "n", 0), (4, 1, "ro\nle\\n", "r", 0)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, example int")

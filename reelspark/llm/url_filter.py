@@ -3,8 +3,9 @@
 Labelled pages count good and bad outcomes by host.  A host's rate of good
 pages is shrunk towards that of its registered domain, which is shrunk towards
 that of its public suffix, and that towards the overall rate: each level's
-posterior is the beta prior of the next.  A host is blocked only if even the
-upper bound of its posterior is low, so little-known hosts pass.
+posterior is the beta prior of the next.  How much a prior counts comes from the
+data: the more hosts differ, the less one says about another.  A host is blocked
+only if even the upper bound of its posterior is low, so little-known hosts pass.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 # Public suffixes of two labels; any other suffix is the host's last label.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.jp", "co.nz", "co.in", "com.br", "com.cn", "co.za", "com.mx")
 
-# Outcomes that a level's rate counts for when it serves as the next one's prior.
-PRIOR_STRENGTH = 10.0
+# Outcomes that a prior may count for: least, most, and if no host has two outcomes.
+WEAKEST_PRIOR, STRONGEST_PRIOR, USUAL_PRIOR = 2.0, 200.0, 10.0
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -37,6 +38,22 @@ def levels(host: Column) -> tuple[Column, Column]:
     return F.array_join(F.slice(labels, -count, 3), "."), F.when(long, two).otherwise(F.element_at(labels, -1))
 
 
+def beta_prior(good: Column, bad: Column) -> Column:
+    """Aggregate over hosts: their overall ``rate`` of good pages and the ``strength``
+    (alpha plus beta) of the beta distribution that their own rates come from.
+
+    Fitted by moments of the beta-binomial: outcomes on one host agree more
+    often than chance by 1 / (strength + 1).
+    """
+    k, n = good.cast("double"), (good + bad).cast("double")
+    rate = (F.sum(k) + 1) / (F.sum(n) + 2)
+    spread = F.sum(k * k) - 2 * rate * F.sum(k * n) + rate * rate * F.sum(n * n)
+    agree = (spread / (rate * (1 - rate)) - F.sum(n)) / F.nullif(F.sum(n * (n - 1)), F.lit(0.0))
+    agree = F.coalesce(agree, F.lit(1 / (USUAL_PRIOR + 1)))
+    agree = F.least(F.greatest(agree, F.lit(1 / (STRONGEST_PRIOR + 1))), F.lit(1 / (WEAKEST_PRIOR + 1)))
+    return F.struct(rate.alias("rate"), (1 / agree - 1).alias("strength"))
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """host, good, bad, and the alpha and beta of the posterior over its rate of good pages.
 
@@ -54,17 +71,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     domains = total(hosts, "domain", "domain", "suffix")
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_good").alias("suffix_good"), F.sum("domain_bad").alias("suffix_bad"))
-    overall = suffixes.agg(((F.sum("suffix_good") + 1) / (F.sum("suffix_good") + F.sum("suffix_bad") + 2)).alias("rate")).scalar()
+    overall = hosts.agg(beta_prior(F.col("good"), F.col("bad")).alias("prior")).scalar()
+    strength = overall["strength"]
 
     def shrink(level: str, prior: Column) -> Column:
         g, b = F.col(f"{level}_good"), F.col(f"{level}_bad")
-        return (g + PRIOR_STRENGTH * prior) / (g + b + PRIOR_STRENGTH)
+        return (g + strength * prior) / (g + b + strength)
 
-    suffixes = suffixes.select("suffix", shrink("suffix", overall).alias("suffix_rate"))
+    suffixes = suffixes.select("suffix", shrink("suffix", overall["rate"]).alias("suffix_rate"))
     domains = domains.join(suffixes, "suffix").select("domain", "suffix", shrink("domain", F.col("suffix_rate")).alias("domain_rate"))
     rated = hosts.join(domains, ["domain", "suffix"])
-    alpha = F.col("good") + PRIOR_STRENGTH * F.col("domain_rate")
-    beta = F.col("bad") + PRIOR_STRENGTH * (1 - F.col("domain_rate"))
+    alpha = F.col("good") + strength * F.col("domain_rate")
+    beta = F.col("bad") + strength * (1 - F.col("domain_rate"))
     return rated.select("host", "good", "bad", alpha.alias("alpha"), beta.alias("beta"))
 
 

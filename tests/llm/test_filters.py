@@ -88,6 +88,16 @@ def test_urls(spark):
     assert [got[i].verdict for i in range(1, 9)] == ["allow", "block", "block", "allow", "allow", "block", "allow", "allow"]
 
 
+def test_prior_strength_is_fitted(spark):
+    rng = np.random.default_rng(4)
+    for strength in (5, 50):
+        good = rng.binomial(40, rng.beta(0.7 * strength, 0.3 * strength, 4000))
+        hosts = spark.createDataFrame([(int(g), 40 - int(g)) for g in good], "good long, bad long")
+        prior = hosts.agg(url_filter.beta_prior(hosts["good"], hosts["bad"]).alias("p")).first().p
+        assert abs(prior.rate - 0.7) < 0.02 and abs(prior.strength / strength - 1) < 0.2
+    assert hosts.limit(0).agg(url_filter.beta_prior(hosts["good"], hosts["bad"]).alias("p")).first().p.strength is not None
+
+
 def languages(n: int, seed: int) -> list[tuple]:
     """Made-up texts of three languages with letters of their own."""
     rng = random.Random(seed)

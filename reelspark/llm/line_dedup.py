@@ -91,7 +91,9 @@ def _drop_lines(docs: pa.Table, dropped: pa.Table) -> pa.Table:
     return out.append_column("n_lines", pa.array(n_lines, pa.int64())).append_column("n_dropped", pa.array(n_dropped, pa.int64()))
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, chunk_docs: int = 2000, shard_lines: int = 250_000) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, chunk_docs: int = 2000, chunk_bytes: int = 1 << 24, shard_lines: int = 250_000
+) -> DataFrame:
     """``docs`` with every line removed whose key at least ``min_docs`` rows share.
 
     A key is the line without surrounding ASCII white space, A-Z lower-cased;
@@ -100,9 +102,13 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, c
     Repeated rows count as documents of their own.  Other columns pass
     through, whatever their type; ``n_lines`` (before dropping) and
     ``n_dropped`` are added and replace columns of those names.
+
+    A chunk has about ``chunk_docs`` documents, fewer if they are long: a task
+    holds one chunk's texts, about ``chunk_bytes``, at a time.
     """
     docs = docs.drop(*OUTPUTS)
-    chunks = max(1, -(-docs.count() // chunk_docs))
+    n_docs, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    chunks = max(1, -(-n_docs // chunk_docs), -(-n_bytes // chunk_bytes))
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("_chunk")
 
     lines = map_batches(docs.select(chunk, utf8("text").alias("_text")), _distinct_lines(min_chars), "_chunk long, high long, low long")

@@ -16,15 +16,13 @@ from reelspark.functions.genres import genre_pieces
 from reelspark.functions.time import epoch_day_month
 
 
-def ranked(df: DataFrame, order: list[Column], n: int | None = None, rank_col: str = "rank") -> DataFrame:
+def ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """Sort, keep the first ``n`` rows and number them 1..n.
 
-    With a limit the rows are first cut by a distributed top-k, so the
-    window that numbers them sees at most ``n`` rows.
+    The rows are first cut by a distributed top-k, so the window that numbers
+    them sees at most ``n`` rows.
     """
-    top = df.orderBy(*order)
-    if n is not None:
-        top = top.limit(max(int(n), 0))
+    top = df.orderBy(*order).limit(max(int(n), 0))
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 

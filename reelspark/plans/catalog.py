@@ -154,9 +154,9 @@ def movies_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each tagger's tagged movie ids in tag order, repeats kept."""
     tags = tables.tags(spark, data_dir)
     order = [F.col("ts").asc_nulls_first(), F.col("movie_id").asc_nulls_first(), F.col("tag").asc_nulls_first()]
-    # Day of the leading time key: heavy taggers are numbered day by day.
-    day = F.floor(F.col("ts") / F.lit(86400))
-    requests = lookup.request_lists(tags, "user_id", order, split_by=day)
+    # Hour of the leading time key: heavy taggers are numbered hour by hour.
+    hour = F.floor(F.col("ts") / F.lit(3600))
+    requests = lookup.request_lists(tags, "user_id", order, split_by=hour)
     return lookup.items_by_ids(prepare.build_catalog(tables.movies(spark, data_dir)), requests)
 
 

@@ -92,3 +92,18 @@ def test_model_selection_beats_the_mean(spark, sf_small):
     assert sum(r.is_best for r in rows) == 1
     best = next(r for r in rows if r.is_best)
     assert best.val_rmse == min(r.val_rmse for r in rows) and best.test_rmse is not None
+
+
+def test_user_lists_from_stored_recommendations(spark, sf_small, exported):
+    rows = models.artifact_user_top_n(spark, sf_small, exported).collect()
+    years = {r.movie_id: r.year for r in artifacts.read_artifact(spark, exported, "catalog").collect()}
+    stored = {(r.user_id, r.movie_id) for r in artifacts.read_artifact(spark, exported, "user_topn").collect()}
+    assert rows and {(r.user_id, r.movie_id) for r in rows} <= stored
+    assert all(years[r.movie_id] >= 1980 and r.rank <= 10 for r in rows)
+
+
+def test_exploration_report_agrees_with_its_parts(spark, sf_small):
+    rows = exploration.exploration_report(spark, sf_small).collect()
+    genres = {r.label: r.value for r in rows if r.section == "genre_pairs"}
+    assert genres == {r.genre: r.n for r in exploration.tagged_genre_counts(spark, sf_small).collect()}
+    assert {"mean", "genre_mean", "year_mean", "cluster_mean_year", "classifier", "regressor", "genre_sets"} <= {r.section for r in rows}

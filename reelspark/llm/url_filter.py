@@ -43,12 +43,14 @@ def beta_prior(good: Column, bad: Column) -> Column:
     (alpha plus beta) of the beta distribution that their own rates come from.
 
     Fitted by moments of the beta-binomial: outcomes on one host agree more
-    often than chance by 1 / (strength + 1).
+    often than chance by 1 / (strength + 1).  Each host with two outcomes or
+    more has an equal say in this, however many pages it has.
     """
     k, n = good.cast("double"), (good + bad).cast("double")
     rate = (F.sum(k) + 1) / (F.sum(n) + 2)
-    spread = F.sum(k * k) - 2 * rate * F.sum(k * n) + rate * rate * F.sum(n * n)
-    agree = (spread / (rate * (1 - rate)) - F.sum(n)) / F.nullif(F.sum(n * (n - 1)), F.lit(0.0))
+    pairs = F.when(n > 1, n * (n - 1))  # null, and so left out of the means, for hosts that can't agree
+    spread = F.avg(k * k / pairs) - 2 * rate * F.avg(k * n / pairs) + rate * rate * F.avg(n * n / pairs)
+    agree = spread / (rate * (1 - rate)) - F.avg(n / pairs)
     agree = F.coalesce(agree, F.lit(1 / (USUAL_PRIOR + 1)))
     agree = F.least(F.greatest(agree, F.lit(1 / (STRONGEST_PRIOR + 1))), F.lit(1 / (WEAKEST_PRIOR + 1)))
     return F.struct(rate.alias("rate"), (1 / agree - 1).alias("strength"))

@@ -98,6 +98,15 @@ def test_prior_strength_is_fitted(spark):
     assert hosts.limit(0).agg(url_filter.beta_prior(hosts["good"], hosts["bad"]).alias("p")).first().p.strength is not None
 
 
+def test_a_host_with_a_third_of_all_pages_hides_no_bad_hosts(spark):
+    hosts = spark.range(1000).selectExpr("concat('h', id, '.com') as host", "id % 10 > 0 as good", "20 as n")
+    big = spark.createDataFrame([("big.com", True, 9000), ("big.com", False, 1000)], "host string, good boolean, n int")
+    outcomes = hosts.unionByName(big).selectExpr("host", "good", "explode(sequence(1, n)) as _n").drop("_n")
+    pages = hosts.unionByName(big.limit(1)).selectExpr("xxhash64(host) as page_id", "concat('http://', host, '/') as url")
+    blocked = {r.host for r in url_filter.judge_urls(pages, outcomes, [("other.net", "/", "block")]).where("verdict = 'block'").collect()}
+    assert blocked == {f"h{i}.com" for i in range(0, 1000, 10)}
+
+
 def languages(n: int, seed: int) -> list[tuple]:
     """Made-up texts of three languages with letters of their own."""
     rng = random.Random(seed)

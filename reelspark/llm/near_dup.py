@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("_text")), run, "doc_id long, fingerprint long")
 
 
-def _spanning_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+def spanning_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Smallest reachable position for each of ``n`` positions linked by the pairs."""
     labels = np.arange(n)
     while True:
@@ -88,11 +88,11 @@ def _window_links(shard: np.ndarray, distance: np.ndarray, prints: np.ndarray, m
         if close.any():
             found.append(np.stack([left[close], to[close]]))
             if sum(x.shape[1] for x in found) > 500_000:
-                labels = _spanning_labels(*np.concatenate(found, axis=1), n)
+                labels = spanning_labels(*np.concatenate(found, axis=1), n)
                 found = [np.stack([np.arange(n), labels])[:, labels != np.arange(n)]]
         step += 1
     if found:
-        labels = _spanning_labels(*np.concatenate(found, axis=1), n)
+        labels = spanning_labels(*np.concatenate(found, axis=1), n)
     linked = labels != np.arange(n)
     return prints[linked], prints[labels[linked]]
 

@@ -20,12 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.llm.common import cut_lineage, hash_share, map_batches, utf8
+from reelspark.llm.decontamination import windows, word_hashes
+from reelspark.llm.near_dup import spanning_labels
 
 WORD = re.compile(r"[^\W_]+")
 END = "$"
 MIN_TERM, MAX_TERM = 3, 12
 MOST_EVIDENCE = 20.0
 WINDOW = 80
+# A text's sketch has so many minima, compared in bands of so many; near-copies share this part of them.
+SKETCH, BAND, NEAR_COPY = 120, 3, 0.25
+_FACTORS = np.random.default_rng(0).integers(0, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 QUOTES = (('"', '"'), ("“", "”"), ("„", "“"), ("«", "»"))
 # Words that report or discuss speech, and words that address the reader.
 REPORTING = frozenset("said says wrote called quote quoted word term insult sagte schrieb zitat wort dijo palabra cita dit mot citation".split())
@@ -170,21 +175,50 @@ def abuse_weight(text: str, start: int, end: int) -> float:
     return 1.0
 
 
+def _prefixes(text: bytes) -> Counter:
+    """How often words begin with each prefix; a whole word is one too."""
+    prefixes: Counter = Counter()
+    for word, n in Counter(WORD.findall(text.decode().lower())).items():
+        word += END
+        for size in range(MIN_TERM, min(len(word), MAX_TERM) + 1):
+            prefixes[word[:size]] += n
+    return prefixes
+
+
 def _prefix_counts(batch: pa.RecordBatch) -> list:
     """Documents of each label that hold a prefix once or more, and twice or more."""
     seen = [[Counter(), Counter()], [Counter(), Counter()]]
     for text, label in zip(batch["_text"].to_pylist(), batch["toxic"].to_pylist()):
-        prefixes: Counter = Counter()
-        for word, n in Counter(WORD.findall(text.decode().lower())).items():
-            word += END
-            for size in range(MIN_TERM, min(len(word), MAX_TERM) + 1):
-                prefixes[word[:size]] += n
+        prefixes = _prefixes(text)
         seen[label][0].update(prefixes.keys())
         seen[label][1].update([p for p, n in prefixes.items() if n > 1])
     terms = list(seen[0][0].keys() | seen[1][0].keys())
     return [terms, *([c[t] for t in terms] for label in (1, 0) for c in seen[label])]
 
 
+def _sketch(text: bytes) -> np.ndarray:
+    """MinHash of the text's runs of three words: two texts agree in about as
+    many places as they share of their runs."""
+    words = word_hashes(text)
+    runs = np.unique(windows(words, 3) if len(words) > 2 else words)
+    low = np.full(SKETCH, 2**64 - 1, np.uint64)
+    for at in range(0, len(runs), 4096):
+        low = np.minimum(low, (runs[at : at + 4096, None] * _FACTORS).min(axis=0))
+    return low.view(np.int64)
+
+
+def _near_copy_groups(sketches: np.ndarray) -> np.ndarray:
+    """A number for each sketch, the same for texts that near-copies connect."""
+    n, links = len(sketches), []
+    for at in range(0, SKETCH, BAND):
+        _, first, same = np.unique(sketches[:, at : at + BAND], axis=0, return_index=True, return_inverse=True)
+        to = first[same.ravel()]
+        left = np.flatnonzero(to != np.arange(n))
+        left = left[(sketches[left] == sketches[to[left]]).mean(axis=1) >= NEAR_COPY]
+        links.append(np.stack([left, to[left]]))
+    return spanning_labels(*np.concatenate(links, axis=1), n)
+
+
 def _choose(gains: dict[str, float]) -> list[str]:
     """The most telling prefixes, of which none begins another; the longest of equals."""
     chosen, taken = [], set()
@@ -206,7 +240,7 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(w[0])), float(w[1])
 
 
-def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12.0, min_share: float = 0.02) -> ToxicityModel:
+def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12.0, min_documents: int = 5) -> ToxicityModel:
     """Learn terms from ``labelled`` (doc_id, text, toxic 0 or 1).
 
     At most about ``max_documents`` whole documents are read, chosen by hash;
@@ -214,14 +248,14 @@ def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12
     A term is kept if holding it (or holding it twice, for stems that clean
     text has now and then) raises the share of toxic documents above one half
     with a log-likelihood gain of at least ``min_gain``, and if at least
-    ``min_share`` of toxic documents hold it: what a few near-copies have in
-    common says nothing about others.  Without both labels
-    there are no terms, and every text gets the same score.
+    ``min_documents`` toxic documents hold it.  Toxic near-copies count as one
+    document in both, as what they have in common says nothing about others.
+    Without both labels there are no terms, and every text gets the same score.
     """
     labelled = labelled.where("toxic in (0, 1)")
     share = min(1.0, max_documents / max(labelled.count(), 1))
     sample = labelled.where(hash_share(share, "doc_id")).select("toxic", utf8("text").alias("_text"))
-    sample = cut_lineage(sample.dropDuplicates())
+    sample = cut_lineage(sample.dropDuplicates().withColumn("_key", F.xxhash64("_text")))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     size = [sizes.get(0, 0), sizes.get(1, 0)]
     if not all(size):
@@ -235,7 +269,29 @@ def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12
 
     names = ["t1", "t2", "c1", "c2"]
     counts = map_batches(sample, _prefix_counts, "term string, " + ", ".join(f"{n} long" for n in names)).groupBy("term").agg(*(F.sum(n).alias(n) for n in names))
-    telling = counts.where(F.col("t1") >= min_share * size[1]).select("term", F.greatest(gain("t1", "c1"), gain("t2", "c2")).alias("gain")).where(F.col("gain") >= min_gain).collect()
+    best = F.greatest(gain("t1", "c1"), gain("t2", "c2"))
+    telling = (F.col("t1") >= min_documents) & (best >= min_gain)
+    clean = {r["term"]: (r["c1"], r["c2"]) for r in counts.where(telling).select("term", "c1", "c2").collect()}
+
+    # The same again for the terms found, with toxic near-copies as one document.
+    toxic = sample.where("toxic = 1")
+    sketches = map_batches(toxic, lambda b: [b["_key"], [_sketch(t) for t in b["_text"].to_pylist()]], "key long, sketch array<long>").toArrow()
+    groups = _near_copy_groups(sketches["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH))
+    group_of = dict(zip(sketches["key"].to_pylist(), groups.tolist()))
+
+    def holders(batch: pa.RecordBatch) -> list:
+        held: dict[tuple[str, int], int] = {}
+        for key, text in zip(batch["_key"].to_pylist(), batch["_text"].to_pylist()):
+            prefixes = _prefixes(text)
+            for term in clean.keys() & prefixes.keys():
+                at = term, group_of[key]
+                held[at] = max(held.get(at, 0), int(prefixes[term] > 1))
+        terms = [t for t, _ in held]
+        return [terms, [g for _, g in held], list(held.values()), *([clean[t][k] for t in terms] for k in (0, 1))]
+
+    held = map_batches(toxic, holders, "term string, group long, twice long, c1 long, c2 long").groupBy("term", "c1", "c2", "group").agg(F.max("twice").alias("twice"))
+    held = held.groupBy("term", "c1", "c2").agg(F.count("group").alias("t1"), F.sum("twice").alias("t2"))
+    telling = held.where(telling).select("term", best.alias("gain")).collect()
     model = ToxicityModel(_choose({r["term"]: r["gain"] for r in telling}))
 
     def found(batch: pa.RecordBatch) -> list:

@@ -53,6 +53,21 @@ def test_toxicity_learns_terms_and_tells_quotation_from_abuse(spark):
     assert toxicity.train(one_label).score("grunkle") < 0.5
 
 
+def test_rare_terms_are_learned_but_not_from_near_copies(spark):
+    """Made-up texts: 'blorvick' marks 9 of 512 toxic ones, of which 12 are near-copies of another."""
+    rng, texts = random.Random(8), []
+    for i in range(2000):
+        words = ["".join(rng.choices("aeioulmnst", k=6)) for _ in range(30)]
+        if i % 4 == 0:
+            words[3] = "blorvick" if i < 36 else "grunkle"
+        texts.append((" ".join(words), int(i % 4 == 0)))
+    copied = ["grunkle", *("".join(rng.choices("bcdfghjkpq", k=6)) for _ in range(29))]
+    texts += [(" ".join([*copied[: k + 5], f"other{k}", *copied[k + 6 :]]), 1) for k in range(12)]
+    model = toxicity.train(spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, toxic int"))
+    assert set(model.terms) == {"blorvick$", "grunkle$"}
+    assert model.score("what a blorvick") > 0.5 > model.score(" ".join(copied[1:]))
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew tea"
     docs = [

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.llm.common import arrow_schema, cut_lineage, map_batches, utf8
@@ -48,13 +48,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *passed: str) -> DataFrame:
+    """doc_id, fingerprint and the ``passed`` long columns of every row; a null text counts as empty."""
 
     def run(batch: pa.RecordBatch) -> list:
-        return [batch["doc_id"], [fingerprint(t, shingle_words) for t in batch["_text"].to_pylist()]]
+        return [batch["doc_id"], [fingerprint(t, shingle_words) for t in batch["_text"].to_pylist()], *(batch[c] for c in passed)]
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("_text")), run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("_text"), *passed)
+    return map_batches(rows, run, ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *passed)))
 
 
 def spanning_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -170,6 +171,14 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
 
 
+def _firsts(rows: DataFrame, key: Column, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint of ``rows`` and the smallest ``key`` in its component, as ``first``."""
+    distinct = cut_lineage(rows.groupBy("fingerprint").agg(F.min(key).alias("own")))
+    roots = components(links(distinct, max_bits))
+    placed = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "own", F.coalesce("root", "fingerprint").alias("root"))
+    return placed.join(placed.groupBy("root").agg(F.min("own").alias("first")), "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """doc_id, fingerprint (long) and component_id of every row of ``docs``.
 
@@ -179,19 +188,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     other.  Null ids never name a component unless it has no other id.
     """
     rows = cut_lineage(fingerprints(docs, shingle_words))
-    distinct = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = components(links(distinct, max_bits))
-    placed = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    named = placed.join(placed.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return rows.join(named.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = _firsts(rows, F.col("doc_id"), max_bits).withColumnRenamed("first", "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_representatives(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the smallest id.
+    """``docs`` with one row of each near-duplicate group: the smallest id, and
+    the smallest text hash of rows that share it.
 
-    Of rows that repeat this id, one stays; rows without an id have nothing
-    to be chosen by and stay.
+    A row without an id stays only if its whole group has none.  Different
+    texts may share an id; each is judged by its own group.
     """
-    marked = near_duplicates(docs, shingle_words, max_bits)
-    keep = marked.where("doc_id = component_id").select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    text_hash = F.xxhash64("text")
+    rows = cut_lineage(fingerprints(docs.select("doc_id", "text", text_hash.alias("text_hash")), shingle_words, "text_hash"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    keep = _firsts(rows, key, max_bits).select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")).distinct()
+    hashed = docs.withColumn("_text_hash", text_hash)
+    kept = hashed.join(keep, hashed["doc_id"].eqNullSafe(keep["_id"]) & (hashed["_text_hash"] == keep["_hash"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")

@@ -90,6 +90,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rows = [(1, "first text"), (1, "another one"), (1, "another one"), (2, "first text"), (None, "without id"), (None, "Without ID"), (None, "first text"), (3, None), (None, "")]
+    kept = near_dup.keep_representatives(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [(0, "without id"), (1, "another one"), (1, "first text"), (3, "")]
+
+
 def test_components_follow_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "src long, dst long")
     got = {r.node: r.root for r in near_dup.components(edges).collect()}

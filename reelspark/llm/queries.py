@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm import chat_format, decontamination, exact_dedup, html_text, language_id, line_dedup, mixing, near_dup, toxicity, url_filter
-from reelspark.llm.common import fold, read_parquet
+from reelspark.llm import chat_format, decontamination, exact_dedup, html_text, language_id, line_dedup, mixing, near_dup, nearest, spelling, toxicity, url_filter
+from reelspark.llm.common import cut_lineage, fold, read_parquet
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,14 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2(loss, 256).alias("loss_sha256"),
         F.col("formatted_chars").cast("long").alias("formatted_chars"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = read_parquet(spark, data_dir, "embeddings")
+    return nearest.search(cut_lineage(nearest.build_index(vectors)), vectors.where("vec_id % 100 = 0"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word with its near words' number, its commoner form and the root of its forms."""
+    return spelling.variants(docs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm import chat_format, decontamination, exact_dedup, html_text, language_id, line_dedup, mixing, near_dup, nearest, spelling, toxicity, url_filter
+from reelspark.llm import chat_format, decontamination, exact_dedup, html_text, language_id, line_dedup, mixing, near_dup, nearest, spelling, token_alignment, toxicity, url_filter
 from reelspark.llm.common import cut_lineage, fold, read_parquet
 
 
@@ -111,3 +111,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_variants(docs: DataFrame) -> DataFrame:
     """Every frequent word with its near words' number, its commoner form and the root of its forms."""
     return spelling.variants(docs)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level BPE and a SentencePiece model align."""
+    out = token_alignment.align(read_parquet(spark, data_dir, "documents"), digest=True)
+    return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -302,14 +302,14 @@ def normalize_factors(factors: DataFrame) -> DataFrame:
 
 
 _PAIR_SCHEMA = T.StructType([
-    T.StructField("target_id", T.LongType()),
+    T.StructField("query_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
     T.StructField("score", T.DoubleType()),
 ])
 
 
-def _block_top_n(n: int, decimals: int | None):
-    """Per pair of blocks: cosine matrix, self pairs removed, top ``n`` per target.
+def _block_top_n(n: int, decimals: int | None, others_only: bool):
+    """Per pair of blocks: matrix of products, top ``n`` movies per query.
 
     Each row's n-th best score comes from a linear-time partition; only the
     entries at or above it (ties included, so the cut stays exact) are
@@ -325,7 +325,7 @@ def _block_top_n(n: int, decimals: int | None):
         starts = np.r_[0, np.flatnonzero(np.diff(r)) + 1]
         pos = np.arange(len(r)) - np.repeat(starts, np.diff(np.r_[starts, len(r)]))
         keep = pos < k
-        return pd.DataFrame({"target_id": t_ids[r[keep]], "movie_id": i_ids[c[keep]], "score": s[r[keep], c[keep]]})
+        return pd.DataFrame({"query_id": t_ids[r[keep]], "movie_id": i_ids[c[keep]], "score": s[r[keep], c[keep]]})
 
     def run(batches):
         for pdf in batches:
@@ -341,7 +341,8 @@ def _block_top_n(n: int, decimals: int | None):
                 s = tm @ im.T
                 if decimals is not None:
                     s = np.round(s, decimals)
-                s[t_ids[:, None] == i_ids[None, :]] = -np.inf
+                if others_only:
+                    s[t_ids[:, None] == i_ids[None, :]] = -np.inf
                 out.append(top_rows(t_ids, i_ids, s))
             if out:
                 yield pd.concat(out, ignore_index=True)
@@ -361,36 +362,45 @@ def _blocks(df: DataFrame, id_col: str, vec_col: str, n_blocks: int, prefix: str
     )
 
 
+def top_products(queries: DataFrame, movies: DataFrame, n: int = 10, block_rows: int = 2048, decimals: int | None = None,
+                 others_only: bool = False) -> DataFrame:
+    """The ``n`` movies whose vectors have the largest products with each query's vector.
+
+    ``queries``: query_id, vector; ``movies``: movie_id, vector; both are
+    hashed into blocks of about ``block_rows`` rows.  Each query block meets
+    each movie block once (the block id is an equi-join key), a task multiplies
+    the two matrices with NumPy and emits only its top ``n`` per query; a final
+    top ``n`` per query merges the blocks.  ``decimals`` rounds scores before
+    ranking so that ties are decided by movie id; ``others_only`` leaves out
+    the movie whose id is the query's.  Returns query_id, rank, movie_id, score.
+    """
+    ib = max(1, math.ceil(movies.count() / block_rows))
+    tb = max(1, math.ceil(queries.count() / block_rows))
+    items = _blocks(movies, "movie_id", "vector", ib, "i")
+    tblocks = _blocks(queries, "query_id", "vector", tb, "t")
+    # Pair every query block with every movie block through the block id.
+    pairs = tblocks.withColumn("i_block", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))).join(items, "i_block")
+    pairs = pairs.repartition(max(1, min(ib * tb, 4096)), "t_block", "i_block")
+    cands = pairs.select("t_ids", "t_mat", "i_ids", "i_mat").mapInPandas(_block_top_n(n, decimals, others_only), _PAIR_SCHEMA)
+    out = top_per_key(cands, "query_id", [F.col("score").desc(), F.col("movie_id").asc()], n)
+    return out.select("query_id", "rank", "movie_id", "score")
+
+
 def similar_items(factors: DataFrame, targets: DataFrame, n: int = 10, catalog: DataFrame | None = None,
                   block_rows: int = 2048, decimals: int | None = None) -> DataFrame:
     """Exact cosine top ``n`` per target, never the target itself.
 
     ``factors``: movie_id, features; ``targets``: movie_id (only targets with
-    a vector are scored).  Vectors are normalised once; then movies and
-    targets are hashed into blocks of about ``block_rows`` rows.  Each target
-    block meets each movie block once (the block id is an equi-join key), a
-    task multiplies the two matrices with NumPy and emits only its top ``n``
-    per target; a final per-target top ``n`` merges the blocks.  A zero
-    vector scores 0 against everything.  ``decimals`` rounds scores before
-    ranking so that ties are decided by movie id.
+    a vector are scored).  Vectors are normalised once and multiplied in
+    blocks (`top_products`).  A zero vector scores 0 against everything.
     """
-    unit = normalize_factors(factors)
-    tgt = unit.join(targets.select("movie_id").distinct(), "movie_id", "left_semi")
-    n_items = unit.count()
-    n_targets = tgt.count()
-    ib = max(1, math.ceil(n_items / block_rows))
-    tb = max(1, math.ceil(n_targets / block_rows))
-    items = _blocks(unit, "movie_id", "unit", ib, "i")
-    tblocks = _blocks(tgt, "movie_id", "unit", tb, "t")
-    # Pair every target block with every movie block through the block id.
-    pairs = tblocks.withColumn("i_block", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))).join(items, "i_block")
-    pairs = pairs.repartition(max(1, min(ib * tb, 4096)), "t_block", "i_block")
-    cands = pairs.select("t_ids", "t_mat", "i_ids", "i_mat").mapInPandas(_block_top_n(n, decimals), _PAIR_SCHEMA)
-    out = top_per_key(cands, "target_id", [F.col("score").desc(), F.col("movie_id").asc()], n)
+    unit = normalize_factors(factors).withColumnRenamed("unit", "vector")
+    tgt = unit.join(targets.select("movie_id").distinct(), "movie_id", "left_semi").withColumnRenamed("movie_id", "query_id")
+    out = top_products(tgt, unit, n, block_rows, decimals, others_only=True).withColumnRenamed("query_id", "target_id")
     if catalog is not None:
         out = out.join(catalog.select("movie_id", "title", "genres"), "movie_id", "left")
         return out.select("target_id", "rank", "movie_id", "score", "title", "genres")
-    return out.select("target_id", "rank", "movie_id", "score")
+    return out
 
 
 def popularity(ratings: DataFrame, catalog: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import lookup, prepare, recommend
+from reelspark.operators import lookup, pages, prepare, recommend
 from reelspark.plans.catalog import POSTER_BASE
 from reelspark.plans.sql_common import CATALOG_CTE, TRIM, VALID_CTE
 from reelspark.session import input_key, output_root
@@ -194,3 +194,25 @@ b AS (SELECT f.movie_id, f.title, f.genres, f.year, p.pop_score
       ORDER BY p.pop_score DESC NULLS LAST, f.movie_id LIMIT 50)
 SELECT CAST(row_number() OVER (ORDER BY pop_score DESC NULLS LAST, movie_id) AS INTEGER) AS rank,
        movie_id, title, genres, year, pop_score FROM b ORDER BY rank"""
+
+
+def genre_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The browse page of every genre in the genre picker: its 200 most popular movies."""
+    movies = tables.movies(spark, data_dir)
+    popularity = recommend.popularity(tables.ratings(spark, data_dir))
+    return pages.genre_pages(prepare.build_catalog(movies), popularity, lookup.list_genres(movies), 200)
+
+
+GENRE_PAGES_SQL = f"""
+WITH {CATALOG_CTE}, {VALID_CTE},
+g AS (SELECT DISTINCT regexp_replace(p, {TRIM}) AS genre
+      FROM movies, unnest(regexp_split_to_array(genres, '[|,]')) AS u(p) WHERE genres IS NOT NULL),
+p AS (SELECT movie_id, count(*) AS pop_score FROM valid GROUP BY movie_id),
+s AS (SELECT g.genre, c.movie_id, c.title, c.genres, c.year, p.pop_score,
+             CAST(row_number() OVER (PARTITION BY g.genre ORDER BY p.pop_score DESC NULLS LAST, c.movie_id) AS INTEGER) AS rank
+      FROM g JOIN catalog c ON CASE WHEN lower(g.genre) IN ('no genre listed', 'none', '_none_', '(genres not listed)', 'genres not listed', '(no genres listed)')
+        THEN c.genres IS NULL OR regexp_replace(c.genres, {TRIM}) = '' OR contains(lower(c.genres), '(no genres listed)')
+        ELSE contains(coalesce(c.genres, ''), g.genre) END
+      LEFT JOIN p ON p.movie_id = c.movie_id
+      WHERE g.genre <> '')
+SELECT genre, rank, movie_id, title, genres, year, pop_score FROM s WHERE rank <= 200"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelspark.plans import catalog, dashboard, exploration, feedback, models, serving
+from reelspark.plans import audit, catalog, dashboard, exploration, feedback, models, serving
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -59,6 +59,8 @@ CASES = [
     ("weighted_popularity", serving.weighted_popularity, serving.WEIGHTED_POPULARITY_SQL),
     ("popular_movies_in_genres", serving.popular_movies_in_genres, serving.POPULAR_MOVIES_IN_GENRES_SQL),
     ("browse_search", serving.browse_search, serving.BROWSE_SEARCH_SQL),
+    ("genre_pages", serving.genre_pages, serving.GENRE_PAGES_SQL),
+    ("audit_dataset", audit.audit_dataset, audit.AUDIT_DATASET_SQL),
     ("latest_feedback", feedback.latest_feedback, feedback.LATEST_FEEDBACK_SQL),
     ("normalize_factors", serving.normalize_factors, serving.NORMALIZE_FACTORS_SQL),
     ("similar_movies", serving.similar_movies, serving.SIMILAR_MOVIES_SQL),

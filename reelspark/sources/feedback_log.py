@@ -10,6 +10,8 @@ anything else is null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,8 @@ from reelspark.functions.time import parse_iso_utc
 from reelspark.session import spread_for_cpu
 
 DAY_FILE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.jsonl$"
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def day_of_file(file_name: str | Column) -> Column:
@@ -31,58 +34,52 @@ def day_of_file(file_name: str | Column) -> Column:
     )
 
 
-def _field(v: Column, key: str) -> tuple[Column, Column]:
-    """(json type name, value variant) of one top-level field."""
-    value = F.variant_get(v, f"$.{key}", "variant")
-    return F.schema_of_variant(value), value
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Parsers made inside accept objects that repeat a key; the caller's setting is put back."""
+    before = spark.conf.get(REPEATED_KEYS, "false")
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
 
 
-def json_text(v: Column, key: str) -> Column:
-    """A field as text: strings as written, numbers as digits, else null."""
-    typ, value = _field(v, key)
-    is_text = typ.isin("STRING", *_NUMBER_TYPES) | typ.startswith("DECIMAL")
-    return F.when(is_text, F.variant_get(value, "$", "string"))
+def parsed_rows(lines: DataFrame, keep: list[str], fields: dict[str, str], numbers: tuple[str, ...] = (), objects_only: bool = True) -> DataFrame:
+    """One row per object line (or per line) with ``keep`` columns and text ``fields``.
 
-
-def json_string(v: Column, key: str) -> Column:
-    """A field only when it is a JSON string, else null."""
-    typ, value = _field(v, key)
-    return F.when(typ == "STRING", F.variant_get(value, "$", "string"))
-
-
-def parse_object(line: str | Column) -> Column:
-    """The trimmed line as a VARIANT object, or null if it is not one.
+    ``fields`` names the JSON key of each column.  A JSON string is kept as
+    written; in the columns named in ``numbers`` a number becomes its decimal
+    text; anything else is null.  An object may repeat a key, the last value
+    counts.
 
     Spark's parser stops after the first value.  The line is therefore read as
     the first element of an array that goes on with a zero: text after the
     object, or a second object, breaks the array or moves the zero.
+
+    Each step is a projection of its own, so that what the next one uses
+    several times is computed once and in generated code.  Object rows come out
+    of a generator, so no filter is pushed below the parse to evaluate it again.
     """
-    text = strip_ws(F.col(line) if isinstance(line, str) else line)
+    text = strip_ws(F.col("line"))
     framed = F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    with _repeated_keys_allowed(lines.sparkSession):
+        read = spread_for_cpu(lines.select(*keep, "line")).select(*keep, framed.alias("_framed"))
+    alone = (F.try_variant_get("_framed", "$[1]", "int") == 0) & F.variant_get("_framed", "$[2]", "variant").isNull()
+    objects = read.select(*keep, F.when(alone, F.variant_get("_framed", "$[0]", "variant")).alias("_object"))
+    is_object = F.col("_object").isNotNull().alias("_is_object")
+    values = objects.select(*keep, is_object, *[F.variant_get("_object", f"$.{key}", "variant").alias(c) for c, key in fields.items()])
+    typed = values.select(*keep, "_is_object", *fields, *[F.schema_of_variant(c).alias(f"_type_{c}") for c in fields])
 
-    def only_object(v: Column) -> Column:
-        alone = (F.try_variant_get(v, "$[1]", "int") == 0) & F.variant_get(v, "$[2]", "variant").isNull()
-        return F.when(alone, F.variant_get(v, "$[0]", "variant"))
+    def as_text(column: str) -> Column:
+        kind = F.col(f"_type_{column}")
+        kept = kind == "STRING"
+        if column in numbers:
+            kept = kept | kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
+        return F.when(kept, F.variant_get(column, "$", "string")).alias(column)
 
-    # The lambda's variable holds the parsed line, so it is parsed once.
-    return F.element_at(F.transform(F.array(framed), only_object), 1)
-
-
-def parsed_rows(lines: DataFrame, keep: list[str], fields: dict[str, Column], objects_only: bool = True) -> DataFrame:
-    """One row per object line (or per line) with ``keep`` columns and derived ``fields``.
-
-    The line is parsed once into a column and the fields are derived in one
-    code-generated projection (repeated sub-expressions are computed once).
-    Object rows then come out of a generator over a zero-or-one element
-    array, so no filter is pushed below the parse to evaluate it again.  An
-    object may repeat a key, the last value counts; for that, the session's
-    ``spark.sql.variant.allowDuplicateKeys`` is switched on.
-    """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = spread_for_cpu(lines.select(*keep, "line")).select(*keep, parse_object("line").alias("_v"))
-    derived = parsed.select(*keep, F.col("_v").isNotNull().alias("_ok"), *[e.alias(k) for k, e in fields.items()])
-    row = F.struct(*[F.col(c) for c in keep], *[F.col(k) for k in fields])
-    return derived.select(F.inline(F.filter(F.array(row), lambda r: F.col("_ok") | F.lit(not objects_only))))
+    row = F.struct(*keep, *[as_text(c) for c in fields])
+    return typed.select(F.inline(F.when(F.col("_is_object") | F.lit(not objects_only), F.array(row))))
 
 
 def parse_feedback_log(lines: DataFrame) -> DataFrame:
@@ -91,14 +88,9 @@ def parse_feedback_log(lines: DataFrame) -> DataFrame:
     Output: file_name, day (from the file name), ts (ISO UTC), user_id,
     movie_id, action.  Repeated lines give repeated rows.
     """
-    v = F.col("_v")
-    return parsed_rows(lines, ["file_name"], {
-        "day": day_of_file("file_name"),
-        "ts": parse_iso_utc(json_string(v, "ts")),
-        "user_id": json_text(v, "userId"),
-        "movie_id": json_text(v, "movieId"),
-        "action": json_text(v, "action"),
-    })
+    fields = {"ts": "ts", "user_id": "userId", "movie_id": "movieId", "action": "action"}
+    rows = parsed_rows(lines, ["file_name"], fields, numbers=("user_id", "movie_id", "action"))
+    return rows.select("file_name", day_of_file("file_name").alias("day"), parse_iso_utc("ts").alias("ts"), "user_id", "movie_id", "action")
 
 
 def classify_submissions(lines: DataFrame) -> DataFrame:
@@ -106,13 +98,7 @@ def classify_submissions(lines: DataFrame) -> DataFrame:
 
     Output: file_name, line, user_id, movie_id, action, ts_text, accepted.
     """
-    v = F.col("_v")
-    out = parsed_rows(lines, ["file_name", "line"], {
-        "user_id": json_string(v, "userId"),
-        "movie_id": json_string(v, "movieId"),
-        "action": json_string(v, "action"),
-        "ts_text": json_string(v, "ts"),
-    })
+    out = parsed_rows(lines, ["file_name", "line"], {"user_id": "userId", "movie_id": "movieId", "action": "action", "ts_text": "ts"})
     ok = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("action").isNotNull()
     return out.withColumn("accepted", ok)
 

@@ -235,10 +235,10 @@ def cluster_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random-forest rating class per movie on a 15% sample, with held-out quality."""
+    """Random-forest rating class per movie, with held-out quality."""
     feats = prepare.movie_features(tagged_pairs(spark, data_dir))
     labelled = feats.join(prepare.label_rating_class(feats).select("movie_id", "label"), "movie_id")
-    return mining.classify_items(labelled, fraction=0.15, trees=60, depth=12)
+    return mining.classify_items(labelled, trees=60, depth=12)
 
 
 def regress_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
         add("cluster_mean_year", clusters, F.col("cluster"), F.col("avg_year"))
         feats = prepare.movie_features(tagged)
         labelled = feats.join(prepare.label_rating_class(feats).select("movie_id", "label"), "movie_id")
-        cls = mining.classify_items(labelled, 0.15, 60, 12)
+        cls = mining.classify_items(labelled, 60, 12)
         add("classifier", cls, F.lit("accuracy"), F.col("accuracy"))
         reg = mining.regress_items(feats, 20, 5)
         add("regressor", reg, F.lit("rmse"), F.col("rmse"))

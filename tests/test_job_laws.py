@@ -108,13 +108,22 @@ def test_implicit_model_beats_most_rated(spark, sf_mid):
     assert got.precision_at_10 > base.precision_at_k
 
 
-def test_classify_movies_shape(spark, sf_mid):
+def test_classify_movies(spark, sf_mid):
     r = exploration.classify_movies(spark, sf_mid).first()
-    assert r.n_train > 0 and r.n_test > 0
-    assert 0 <= r.accuracy <= 1 and 0 <= r.weighted_f1 <= 1 and 0 < r.majority_share <= 1
-
-
-@pytest.mark.xfail(strict=False, reason="held-out accuracy vs majority share is seed-dependent on these tables")
-def test_classify_movies_beats_majority(spark, sf_mid):
-    r = exploration.classify_movies(spark, sf_mid).first()
-    assert r.accuracy > r.majority_share
+    assert r.n_train + r.n_test == exploration.movie_features(spark, sf_mid).count()
+    assert 0.7 < r.n_train / (r.n_train + r.n_test) < 0.9
+    m = r.majority_share
+    assert r.n_test >= 50
+    assert r.accuracy >= m - 2 / math.sqrt(r.n_test)
+    assert r.weighted_f1 > 2 * m * m / (1 + m)  # what naming the commonest label alone reaches
+
+
+def test_classify_without_a_test_part(spark):
+    from reelspark.operators import mining
+
+    schema = "movie_id long, year int, n_ratings long, genre_index int, label int"
+    few = spark.createDataFrame([(m, 2000 + m, m, 0, m % 2) for m in range(60)], schema)
+    only_train = few.where(F.pmod(F.xxhash64(F.lit("split42"), "movie_id"), F.lit(100)) < 80)
+    r = mining.classify_items(only_train, trees=2, depth=2).first()
+    assert r.n_train == only_train.count() and tuple(r)[1:] == (0, None, None, None)
+    assert tuple(mining.classify_items(few.limit(0)).first()) == (0, 0, None, None, None)

@@ -58,5 +58,7 @@ def fold(id_column: str, folds: int) -> Column:
 
 
 def hash_share(share: float, *columns: str) -> Column:
-    """True for about ``share`` of the rows, the same ones on every run."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < int(share * 1_000_000)
+    """True for about ``share`` of the rows, however small, the same ones on every run."""
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(*columns) < F.lit(int(share * 2**64) - 2**63)

@@ -3,7 +3,6 @@ one-versus-one linear support vector machines between the family's languages."""
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -15,7 +14,6 @@ from reelspark.llm import ngrams
 from reelspark.llm.common import map_batches, utf8
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 # Languages by family; a language that isn't listed is a family of its own.
 FAMILIES = {
@@ -87,7 +85,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batch: pa.RecordBatch) -> list:
         texts = batch["_text"].to_pylist()
         lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        spoken = [i for i, t in enumerate(texts) if known and _LETTER.search(t.decode())]
+        spoken = [i for i, t in enumerate(texts) if known and any(map(str.isalpha, t.decode()))]
         at = 0
         for x in ngrams.matrices([texts[i] for i in spoken]):
             names, sure = model.predict(x)

@@ -52,44 +52,51 @@ def fit_rates(members: DataFrame, weights: list[float], tolerance: float = 1e-3,
     """``members`` (doc_id, n_tokens, posterior) with a ``rate`` and ``expected_tokens`` column.
 
     The targets are ``weights``, scaled to sum to one, times all tokens.
-    Minimises the squared gap between expected and target domain totals, in
-    the coordinates that make the domains' totals independent, over rates of
-    at least zero.  Each round is one distributed sum of as many numbers as
-    there are domains; rates are recomputed from the rounds' steps, so no
-    state is lost with an executor.  Stops when every domain is within
-    ``tolerance`` of all tokens, or when no step helps: a target that the
-    documents can't reach is met as closely as least squares allows.
+    Minimises the squared gap between expected and target domain totals over
+    rates of at least zero.  Each round tries several steps, from the one that
+    would close the gap if no rate were at zero to ones along the gap itself,
+    and takes the one that leaves the smallest gap; so no round makes it larger.  A round is one distributed sum of a few numbers; rates are
+    recomputed from the rounds' steps, so no state is lost with an executor.
+    Stops when every domain is within ``tolerance`` of all tokens, or when no
+    step helps: a target that the documents can't reach is met as closely as
+    least squares allows.
     """
     d = len(weights)
     target_share = np.array(weights, float) / max(sum(weights), 1e-12)
     steps = np.zeros((0, d))
 
-    def totals(fixed: np.ndarray) -> np.ndarray:
-        """Expected tokens by domain, then the active rows' sums of products."""
+    def totals(fixed: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each step tried: expected tokens by domain, and the sums of products over rows with a rate."""
 
         def run(batch: pa.RecordBatch) -> list:
             p, n = _column(batch, d), batch["n_tokens"].to_numpy().astype(float)
-            rate = _rates(p, fixed)
-            live = n * (rate > 0)
-            return [[np.concatenate([(n * rate) @ p, (p.T @ (p * live[:, None])).ravel()])]]
+            rates = np.maximum(0, _rates(p, fixed)[:, None] - p @ tried.T)
+            products = [p.T @ (p * (n * (r > 0))[:, None]) for r in rates.T]
+            return [[np.concatenate([((rates * n[:, None]).T @ p).ravel(), np.ravel(products)])]]
 
         sums = map_batches(members.select("n_tokens", "posterior"), run, "sums array<double>")
         parts = sums.select(F.posexplode("sums").alias("k", "v")).groupBy("k").agg(F.sum("v").alias("v")).collect()
-        out = np.zeros(d + d * d)
+        out = np.zeros(len(tried) * (d + d * d))
         for r in parts:
             out[r["k"]] = r["v"]
-        return out
+        return out[: len(tried) * d].reshape(-1, d), out[len(tried) * d :].reshape(-1, d, d)
 
+    if d:
+        (now,), (products,) = totals(steps, np.zeros((1, d)))
+        target = target_share * now.sum()
     for _ in range(rounds if d else 0):
-        now = totals(steps)
-        total = now[:d].sum() if not len(steps) else total
-        gap = now[:d] - target_share * total
-        if np.abs(gap).max() <= tolerance * total:
+        gap = now - target
+        if np.abs(gap).max() <= tolerance * target.sum():
             break
-        step = np.linalg.pinv(now[d:].reshape(d, d), rcond=1e-9) @ gap
-        if np.abs(step).max() < 1e-9:
+        sizes, axes = np.linalg.eigh(products)
+        widest = max(sizes[-1], 1e-12)
+        damped = [axes @ (axes.T @ gap / (np.maximum(sizes, 0) + share * widest)) for share in 10.0 ** np.arange(-8, 1)]
+        tried = np.array([step * length for step in damped for length in (0.25, 1, 4)] + [gap / widest * 4**k for k in range(5)])
+        after, products_after = totals(steps, tried)
+        best = np.square(after - target).sum(axis=1).argmin()
+        if np.square(after[best] - target).sum() > (1 - 1e-6) * np.square(gap).sum():
             break
-        steps = np.vstack([steps, step])
+        steps, now, products = np.vstack([steps, tried[best]]), after[best], products_after[best]
 
     def run(batch: pa.RecordBatch) -> list:
         rate = _rates(_column(batch, d), steps) if d else np.ones(batch.num_rows)
@@ -100,7 +107,8 @@ def fit_rates(members: DataFrame, weights: list[float], tolerance: float = 1e-3,
 
 def mix(docs: DataFrame, labelled: DataFrame, domain: str, targets: dict[str, float] | None = None) -> DataFrame:
     """Rates for every row of ``docs``; domains without a target get weight zero,
-    and without ``targets`` all domains weigh the same.  Null texts count as
+    and without ``targets`` all domains weigh the same.  A target whose domain
+    has no labelled document is left out, as nothing could meet it.  Null texts count as
     empty; without labelled documents every rate is one."""
     members, names = posteriors(docs, labelled, domain)
     weights = [(targets or dict.fromkeys(names, 1.0)).get(n, 0.0) for n in names]

@@ -53,6 +53,8 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int) -> tuple[np.nda
     got = map_batches(rows.where(share).select(F.col(label).alias("label"), utf8("text").alias("_text")), run, "label string, made binary").collect()
     got.sort(key=lambda r: (r["label"], bytes(r["made"])))
     names = sorted({r["label"] for r in got})
+    if missing := [str(name) for name in sizes if str(name) not in names]:
+        raise ValueError(f"the sample of labelled documents has none of {', '.join(missing)}")
     x = np.stack([np.frombuffer(r["made"], np.float16) for r in got]).astype(np.float32)
     return x, np.array([names.index(r["label"]) for r in got]), names
 

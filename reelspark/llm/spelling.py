@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelspark.llm.common import arrow_schema, cut_lineage, map_batches, utf8
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
-BITSETS = 1 << 20  # 64-bit words of bitsets that a search holds at once
+BITSETS = 1 << 17  # 64-bit words of bitsets that a search holds at once
 
 
 def word_counts(docs: DataFrame, min_chars: int = 6, min_count: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable
 
@@ -31,7 +32,7 @@ WINDOW = 80
 # A text's sketch has so many minima, compared in bands of so many; near-copies share this part of them.
 SKETCH, BAND, NEAR_COPY = 120, 3, 0.25
 _FACTORS = np.random.default_rng(0).integers(0, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-QUOTES = (('"', '"'), ("“", "”"), ("„", "“"), ("«", "»"))
+QUOTED = re.compile('"[^"\n]*"|“[^”\n]*”|„[^“\n]*“|«[^»\n]*»')
 # Words that report or discuss speech, and words that address the reader.
 REPORTING = frozenset("said says wrote called quote quoted word term insult sagte schrieb zitat wort dijo palabra cita dit mot citation".split())
 ADDRESSING = frozenset("you your youre du dein ihr eres tu tus vous ton".split())
@@ -140,10 +141,10 @@ class ToxicityModel:
                 found = known[word] = match(word)
             if found:
                 hits[word] = min((edits, term) for term, edits in found.items())
-        used = dict.fromkeys(hits, 0.0)
+        used, quoted = dict.fromkeys(hits, 0.0), quotations(text) if hits else []
         for at in WORD.finditer(text) if hits else ():
             if used.get(at.group(), 1.0) < 1:
-                used[at.group()] = max(used[at.group()], abuse_weight(text, at.start(), at.end()))
+                used[at.group()] = max(used[at.group()], abuse_weight(text, at.start(), at.end(), quoted))
         out: dict[tuple[int, int], float] = {}
         for word, weight in used.items():
             edits, term = hits[word]
@@ -158,21 +159,29 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-self.slope * self.evidence(self.matches(text)) - self.offset))
 
 
-def abuse_weight(text: str, start: int, end: int) -> float:
-    """1 for a term used against someone, less for one inside quotation marks.
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where quoted passages begin and end, their marks included.
 
-    Looks at a window on both sides: words of reporting lower a quoted term
-    further, words that address the reader inside the quotation's lead raise it.
+    Marks are paired from the start of each line, so one that is left open
+    changes nothing on other lines.
     """
-    before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
-    for opening, closing in QUOTES:
-        inside = before.count(opening) % 2 == 1 if opening == closing else before.rfind(opening) > before.rfind(closing)
-        if inside and closing in after:
-            lead = set(WORD.findall(before[: before.rfind(opening)])) | set(WORD.findall(after[after.find(closing) :]))
-            if lead & REPORTING:
-                return 0.2
-            return 0.7 if lead & ADDRESSING else 0.4
-    return 1.0
+    return [m.span() for m in QUOTED.finditer(text)]
+
+
+def abuse_weight(text: str, start: int, end: int, quoted: list[tuple[int, int]]) -> float:
+    """1 for a term used against someone, less for one inside a quotation.
+
+    The words around the quotation count: those that report speech lower a
+    quoted term further, those that address the reader raise it.
+    """
+    at = bisect_right(quoted, (start, len(text))) - 1
+    if at < 0 or quoted[at][1] < end:
+        return 1.0
+    opening, closing = quoted[at]
+    lead = set(WORD.findall(text[max(0, opening - WINDOW) : opening])) | set(WORD.findall(text[closing : closing + WINDOW]))
+    if lead & REPORTING:
+        return 0.2
+    return 0.7 if lead & ADDRESSING else 0.4
 
 
 def _prefixes(text: bytes) -> Counter:
@@ -196,17 +205,39 @@ def _prefix_counts(batch: pa.RecordBatch) -> list:
     return [terms, *([c[t] for t in terms] for label in (1, 0) for c in seen[label])]
 
 
-def _sketch(text: bytes) -> np.ndarray:
-    """MinHash of the text's runs of three words: two texts agree in about as
-    many places as they share of their runs."""
+def _runs(text: bytes) -> np.ndarray:
+    """Hashes of the text's distinct runs of three words."""
     words = word_hashes(text)
-    runs = np.unique(windows(words, 3) if len(words) > 2 else words)
+    return np.unique(windows(words, 3) if len(words) > 2 else words).view(np.int64)
+
+
+def _sketch(runs: np.ndarray) -> np.ndarray:
+    """MinHash of a text's runs: two texts agree in about as many places as they share of their runs."""
     low = np.full(SKETCH, 2**64 - 1, np.uint64)
     for at in range(0, len(runs), 4096):
-        low = np.minimum(low, (runs[at : at + 4096, None] * _FACTORS).min(axis=0))
+        low = np.minimum(low, (runs.view(np.uint64)[at : at + 4096, None] * _FACTORS).min(axis=0))
     return low.view(np.int64)
 
 
+def _toxic_sketches(sample: DataFrame) -> DataFrame:
+    """key and sketch of the toxic texts in ``sample``.
+
+    Runs that clean texts have too are left out: a footer that a site puts
+    under all its pages makes no near-copies of them.  A text with no runs of
+    its own gets no sketch.
+    """
+
+    def run(batch: pa.RecordBatch) -> list:
+        found = [_runs(t) for t in batch["_text"].to_pylist()]
+        sizes = [len(x) for x in found]
+        return [np.repeat(batch["_key"].to_numpy(), sizes), np.repeat(batch["toxic"].to_numpy(), sizes), np.concatenate(found)]
+
+    runs = map_batches(sample.select("_key", F.col("toxic").cast("int").alias("toxic"), "_text"), run, "key long, toxic int, run long")
+    clean = runs.where("toxic = 0").select("run").distinct()
+    own = runs.where("toxic = 1").join(clean, "run", "left_anti").groupBy("key").agg(F.collect_list("run").alias("runs"))
+    return map_batches(own, lambda b: [b["key"], [_sketch(np.array(x)) for x in b["runs"].to_pylist()]], "key long, sketch array<long>")
+
+
 def _near_copy_groups(sketches: np.ndarray) -> np.ndarray:
     """A number for each sketch, the same for texts that near-copies connect."""
     n, links = len(sketches), []
@@ -275,16 +306,17 @@ def train(labelled: DataFrame, max_documents: int = 20_000, min_gain: float = 12
 
     # The same again for the terms found, with toxic near-copies as one document.
     toxic = sample.where("toxic = 1")
-    sketches = map_batches(toxic, lambda b: [b["_key"], [_sketch(t) for t in b["_text"].to_pylist()]], "key long, sketch array<long>").toArrow()
+    sketches = _toxic_sketches(sample).toArrow()
     groups = _near_copy_groups(sketches["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH))
-    group_of = dict(zip(sketches["key"].to_pylist(), groups.tolist()))
+    keys = sketches["key"].to_pylist()
+    group_of = {key: keys[group] for key, group in zip(keys, groups.tolist())}
 
     def holders(batch: pa.RecordBatch) -> list:
         held: dict[tuple[str, int], int] = {}
         for key, text in zip(batch["_key"].to_pylist(), batch["_text"].to_pylist()):
             prefixes = _prefixes(text)
             for term in clean.keys() & prefixes.keys():
-                at = term, group_of[key]
+                at = term, group_of.get(key, key)
                 held[at] = max(held.get(at, 0), int(prefixes[term] > 1))
         terms = [t for t, _ in held]
         return [terms, [g for _, g in held], list(held.values()), *([clean[t][k] for t in terms] for k in (0, 1))]

@@ -76,13 +76,13 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     overall = hosts.agg(beta_prior(F.col("good"), F.col("bad")).alias("prior")).scalar()
     strength = overall["strength"]
 
-    def shrink(level: str, prior: Column) -> Column:
-        g, b = F.col(f"{level}_good"), F.col(f"{level}_bad")
+    def shrink(level: str, own: str, prior: Column) -> Column:
+        """Rate of the level's other members: a member's own pages are not also evidence for its prior."""
+        g, b = F.col(f"{level}_good") - F.col(f"{own}good"), F.col(f"{level}_bad") - F.col(f"{own}bad")
         return (g + strength * prior) / (g + b + strength)
 
-    suffixes = suffixes.select("suffix", shrink("suffix", overall["rate"]).alias("suffix_rate"))
-    domains = domains.join(suffixes, "suffix").select("domain", "suffix", shrink("domain", F.col("suffix_rate")).alias("domain_rate"))
-    rated = hosts.join(domains, ["domain", "suffix"])
+    domains = domains.join(suffixes, "suffix").withColumn("suffix_rate", shrink("suffix", "domain_", overall["rate"]))
+    rated = hosts.join(domains, ["domain", "suffix"]).withColumn("domain_rate", shrink("domain", "", F.col("suffix_rate")))
     alpha = F.col("good") + strength * F.col("domain_rate")
     beta = F.col("bad") + strength * (1 - F.col("domain_rate"))
     return rated.select("host", "good", "bad", alpha.alias("alpha"), beta.alias("beta"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from reelspark.llm import decontamination, language_id, mixing, toxicity, url_filter
+from reelspark.llm.common import hash_share
 
 
 def edits(a: str, b: str) -> int:
@@ -68,6 +70,29 @@ def test_rare_terms_are_learned_but_not_from_near_copies(spark):
     assert model.score("what a blorvick") > 0.5 > model.score(" ".join(copied[1:]))
 
 
+def test_a_footer_under_all_texts_hides_no_insult(spark):
+    """Made-up texts: 'grunkle' marks the toxic half; all texts end with the same 25 words."""
+    rng, rows = random.Random(9), []
+    footer = " ".join("".join(rng.choices("bcdfghjkpq", k=6)) for _ in range(25))
+    for i in range(400):
+        words = ["".join(rng.choices("aeioulmnst", k=6)) for _ in range(30)]
+        rows.append((i, " ".join([*words, "grunkle" if i % 2 else "plain", footer]), i % 2))
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert model.terms == ["grunkle$"]
+    assert model.score("grunkle") > 0.5 > model.score(footer)
+
+
+def test_quotations_are_paired_over_the_line():
+    def weight(text):
+        return toxicity.abuse_weight(text, at := text.index("grunkle"), at + 7, toxicity.quotations(text))
+
+    long = "word after word " * 30
+    assert weight(f'"{long}" grunkle, and "more {long}"') == 1
+    assert weight(f'"{long} grunkle {long}" is in the text') == 0.4
+    assert weight(f'he wrote "{long} grunkle"') == 0.2
+    assert weight('an inch is 1"\nyou grunkle, "he" said') == 1
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew tea"
     docs = [
@@ -122,6 +147,13 @@ def test_a_host_with_a_third_of_all_pages_hides_no_bad_hosts(spark):
     assert blocked == {f"h{i}.com" for i in range(0, 1000, 10)}
 
 
+def test_a_hosts_outcomes_count_once(spark):
+    outcomes = [("six.org", False)] * 6 + [(f"h{i}.com", i % 5 > 0) for i in range(400) for _ in range(4)]
+    rated = url_filter.host_reputation(spark.createDataFrame(outcomes, "host string, good boolean")).where("host = 'six.org'").first()
+    prior = rated.alpha / (rated.alpha + rated.beta - 6)
+    assert abs(prior - 0.8) < 0.01
+
+
 def languages(n: int, seed: int) -> list[tuple]:
     """Made-up texts of three languages with letters of their own."""
     rng = random.Random(seed)
@@ -133,7 +165,7 @@ def test_language_id_on_unseen_texts(spark):
     schema = "doc_id long, text string, lang string"
     model = language_id.train(spark.createDataFrame(languages(300, 1) + [(900, None, "en"), (901, "x", None)], schema))
     unseen = languages(200, 2)
-    got = {r.doc_id: r for r in language_id.identify(spark.createDataFrame(unseen + [(900, None, "en"), (901, "12 !", "en"), (902, "", None)], schema), model).collect()}
+    got = {r.doc_id: r for r in language_id.identify(spark.createDataFrame(unseen + [(900, None, "en"), (901, "12 ² ½ ① !", "en"), (902, "", None)], schema), model).collect()}
     assert np.mean([got[i].lang_pred == lang for i, _, lang in unseen]) > 0.97
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3
     assert all(0 <= r.score <= 1 for r in got.values())
@@ -146,3 +178,32 @@ def test_rates_meet_targets(spark):
     tokens = {d: sum(r.expected_tokens * r.domains[d] for r in rows) for d in ("en", "de", "fr")}
     assert all(abs(tokens[d] / sum(tokens.values()) - s) < 0.005 for d, s in (("en", 0.25), ("de", 0.5), ("fr", 0.25)))
     assert mixing.mix(docs.limit(0), docs.limit(0), "lang").count() == 0
+
+
+def nearest_totals(p: np.ndarray, n: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Domain totals closest to the target that nonnegative rates reach, by very many small steps."""
+    a, rate = p.T * n, np.ones(len(n))
+    step, ahead = 1 / np.linalg.eigvalsh(a @ a.T)[-1], rate
+    for k in range(100_000):
+        new = np.maximum(0, ahead - step * (a.T @ (a @ ahead - target)))
+        rate, ahead = new, new + k / (k + 3) * (new - rate)
+    return a @ rate
+
+
+@pytest.mark.parametrize("weights", [[0.7, 0.1, 0.1, 0.1], [0.97, 0.01, 0.01, 0.01], [0.0, 0.0, 0.0, 1.0]])
+def test_rates_are_the_least_squares_fit(spark, weights):
+    rng = np.random.default_rng(6)
+    p, n = rng.dirichlet([0.9] * 4, 40), rng.integers(1, 400, 40)
+    p = 0.25 * p + 0.75 * np.array([0.1, 0.2, 0.3, 0.4])  # soft memberships: some targets are out of reach
+    rows = spark.createDataFrame([(i, int(t), x.tolist()) for i, (t, x) in enumerate(zip(n, p))], "doc_id long, n_tokens long, posterior array<double>")
+    rated = mixing.fit_rates(rows, weights).collect()
+    assert all(r.rate >= 0 for r in rated)
+    got, target = sum(np.array(r.posterior) * r.expected_tokens for r in rated), np.array(weights) * n.sum()
+    best = np.linalg.norm(nearest_totals(p, n.astype(float), target) - target)
+    assert np.linalg.norm(got - target) <= best + 0.003 * n.sum()
+
+
+def test_small_shares_select_rows(spark):
+    ids = spark.range(20_000_000)
+    assert 5 <= ids.where(hash_share(1e-6, "id")).count() <= 45
+    assert ids.limit(1000).where(hash_share(1.0, "id")).count() == 1000

@@ -1,6 +1,10 @@
 """From raw documents to a deduplicated, clean corpus with mixing rates.
 
-Each stage reads what the one before kept.  :func:`run` writes every stage's
+The result has the columns of the documents, with their cleaned texts, and the
+rate at which a training mix uses each.  Null texts count as empty and come
+back as such from line deduplication on; of repeated rows one stays; an empty
+table gives an empty result; columns that the stages don't know pass through,
+but for one named ``rate``.  Each stage reads what the one before kept.  :func:`run` writes every stage's
 result as Parquet under ``spark.checkpoint.dir`` and reads it again, so a lost
 executor costs the work of one stage at most.
 """
@@ -26,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
-    cleaned = line_dedup.drop_common_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = line_dedup.drop_common_lines(docs).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def rate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's rate in a mix with the target shares of languages."""
-    return mixing.mix(docs, docs, "lang", LANGUAGE_SHARES)
+    """Every document with its ``rate`` in a mix that has the target shares of languages."""
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("doc_id"), "text", "lang")
+    rates = mixing.mix(keyed, keyed, "lang", LANGUAGE_SHARES).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_key"), F.col("rate").alias("_rate"))
+    rated = docs.drop("rate").withColumn("_key", key).join(rates, "_key")
+    return rated.withColumnRenamed("_rate", "rate").drop("_key")
 
 
 STAGES = [

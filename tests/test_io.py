@@ -91,8 +91,7 @@ def test_raw_daily_files_batch_and_stream(spark):
     assert sorted((r.file_name, str(r.day), r.user_id) for r in ev) == [
         ("2024-03-01.jsonl", "2024-03-01", "1"), ("2024-03-02.jsonl", "2024-03-02", "2")]
     out, ckpt = os.path.join(d, "out"), os.path.join(d, "ckpt")
-    for q in ingest.ingest_feedback(ingest.read_raw_lines_stream(spark, logs), out, ckpt):
-        q.awaitTermination()
+    ingest.ingest_feedback(ingest.read_raw_lines_stream(spark, logs), out, ckpt).awaitTermination()
     assert ingest.read_ingested(spark, out).count() == 2
     assert [r.file_name for r in ingest.read_quarantine(spark, out).collect()] == ["2024-03-01.jsonl"]
 

@@ -6,15 +6,22 @@ document that can match at all.  Documents and items that share seeds are
 compared by greedy string tiling: the longest common runs are marked first,
 found by running Karp-Rabin hashes, and no word is marked twice.  The share of
 an item's words under tiles is its coverage.
+
+An item that is covered well enough shares several seeds with the document, so
+its seeds that most other items have too can be left out of the search.  That
+keeps phrases like "which of the following is" from pairing all documents with
+all items that have them.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.common import cut_lineage, map_batches, utf8
@@ -24,8 +31,13 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _PIECE = 1 << 18
 MAX_BITS = 1 << 30
 
-# ASCII letters, digits and all other characters' bytes make words.
+# ASCII letters, digits and the bytes of all other characters make words.
 _TABLE = np.array([b if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], np.uint8)
+# Beyond ASCII, punctuation, symbols and spaces part words.
+_BREAKS = re.compile("[%s]+" % "".join(c for c in map(chr, range(128, 0xD800)) if unicodedata.category(c)[0] in "PSZ") + "|[\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+# Scripts written without spaces, in which each character counts as a word:
+# Thai to Lao, Burmese, Khmer, kana, Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def _powers(base: np.uint64) -> np.ndarray:
@@ -39,7 +51,10 @@ _UP, _DOWN = _powers(_BASE), _powers(_INVERSE)
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word in lower case, by polynomial prefix sums over the bytes."""
-    text = text.decode().lower().encode()
+    if text.isascii():
+        text = text.lower()
+    else:
+        text = _UNSPACED.sub(r" \g<0> ", _BREAKS.sub(" ", text.decode().lower())).encode()
     out, at = [], 0
     while at < len(text):
         b = _TABLE[np.frombuffer(text, np.uint8, count=min(_PIECE, len(text) - at), offset=at)]
@@ -68,6 +83,24 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     return _mix(out)
 
 
+def seeds_of(words: np.ndarray, min_match: int) -> np.ndarray:
+    """Hash of every run of ``min_match`` words; fewer words make one run."""
+    return windows(words, min(min_match, max(1, len(words))))
+
+
+def _rare_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds by which each item is searched: all but its commonest ones.
+
+    A seed covers at most ``min_match`` words, so coverage takes a least number
+    of shared seeds.  One fewer can be left out without losing a match.
+    """
+    seeds = items.select("item", F.size("item_words").alias("n_words"), F.explode("seeds").alias("seed")).groupBy("item", "n_words", "seed").agg(F.count("*").alias("times"))
+    seeds = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("n_items")), "seed")
+    common_first = Window.partitionBy("item").orderBy(F.desc("n_items"), "seed").rowsBetween(Window.unboundedPreceding, 0)
+    needed = F.ceil(F.col("n_words") * min_coverage / min_match - 1e-9)
+    return seeds.withColumn("so_far", F.sum("times").over(common_first)).where(F.col("so_far") >= needed).select("item", "seed")
+
+
 def tile(item: list[int], text: list[int], min_match: int) -> int:
     """Words of ``item`` that greedy string tiling covers with runs of ``text``."""
     free_item, free_text = [True] * len(item), [w != 0 for w in text]
@@ -129,31 +162,32 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_
     """doc_id, text_hash, item_id and coverage of every document and benchmark
     item of which the document covers at least ``min_coverage``.
 
-    Words are compared without case and ASCII punctuation.  Items of
-    fewer than ``min_match`` words are too short to tell and never match; null
-    and empty texts have no words.  Repeated rows give repeated pairs.
+    Words are compared without case and punctuation; in scripts without spaces
+    each character is a word.  An item of fewer than ``min_match`` words says
+    too little within a longer text, so it matches only documents that consist
+    of the same words.  Null and empty texts have no words and never match.
+    Repeated rows give repeated pairs.
     """
     spark = docs.sparkSession
 
     def read_items(batch: pa.RecordBatch) -> list:
         words = [word_hashes(t) for t in batch["_text"].to_pylist()]
-        return [batch["item_id"], [w.view(np.int64) for w in words], [np.unique(windows(w, min_match)).view(np.int64) for w in words]]
+        return [batch["item_id"], [w.view(np.int64) for w in words], [seeds_of(w, min_match).view(np.int64) for w in words]]
 
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), utf8("text").alias("_text"))
     items = cut_lineage(map_batches(items, read_items, "item_id long, item_words array<long>, seeds array<long>").withColumn("item", F.monotonically_increasing_id()))
-    item_seeds = items.select("item", F.explode("seeds").alias("seed"))
-    seed_map, bits = _seed_map(item_seeds.select("seed").distinct())
+    seed_map, bits = _seed_map(items.select(F.explode("seeds").alias("seed")).distinct())
     shared = spark.sparkContext.broadcast(seed_map)
 
     def read_docs(batch: pa.RecordBatch) -> list:
         ids, hashes, words_out, seeds_out = [], [], [], []
         for doc_id, text_hash, text in zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), batch["_text"].to_pylist()):
             words = word_hashes(text)
-            seeds = windows(words, min_match)
+            seeds = seeds_of(words, min_match)
             at = seeds & np.uint64(bits - 1)
             hits = np.flatnonzero((shared.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1))
             if len(hits):
-                near = np.unique((hits[:, None] + np.arange(min_match)).ravel())
+                near = np.unique((hits[:, None] + np.arange(min(min_match, len(words)))).ravel())
                 gaps = np.flatnonzero(np.diff(near) > 1) + 1
                 ids.append(doc_id)
                 hashes.append(text_hash)
@@ -163,12 +197,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), utf8("text").alias("_text"))
     near = cut_lineage(map_batches(rows, read_docs, "doc_id long, text_hash long, doc_words array<long>, seeds array<long>").withColumn("row", F.monotonically_increasing_id()))
-    pairs = near.select("row", F.explode("seeds").alias("seed")).join(item_seeds, "seed").select("row", "item").distinct()
+    pairs = near.select("row", F.explode("seeds").alias("seed")).join(_rare_seeds(items, min_match, min_coverage), "seed").select("row", "item").distinct()
 
     def compare(batch: pa.RecordBatch) -> list:
         cover = []
         for item, text in zip(batch["item_words"].to_pylist(), batch["doc_words"].to_pylist()):
-            cover.append(tile(item, text, min_match) / len(item))
+            cover.append(tile(item, text, min(min_match, len(item))) / len(item))
         return [batch["doc_id"], batch["text_hash"], batch["item_id"], cover]
 
     joined = pairs.join(near.drop("seeds"), "row").join(items.drop("seeds"), "item")

@@ -108,6 +108,37 @@ def test_leaks_are_found_in_any_order(spark):
     assert decontamination.contaminated(docs.limit(0), bench).count() == 0
 
 
+def test_leaks_in_scripts_without_spaces_and_short_items(spark):
+    """Made-up items in Chinese and Thai, and one of two words."""
+    chinese, thai = "河边的磨坊去年重建,现在又开始磨面粉了", "โรงสีริมแม่น้ำสร้างใหม่ปีที่แล้ว"
+    docs = [(1, f"他说:“{chinese}。”然后走了"), (2, "河边的树很高"), (3, thai * 2), (4, "Grey, herons!"), (5, "two grey herons by the river"), (6, "grey")]
+    bench = spark.createDataFrame([(10, chinese), (11, thai), (12, "grey herons")], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 10), (3, 11), (4, 12)}
+
+
+def test_common_phrases_lose_no_leak(spark):
+    """Made-up items that all begin with one phrase, cut up and mixed into documents, against tiling all pairs."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("aeioulmnst", k=5)) for _ in range(300)]
+    phrase = "which of the following is true about".split()
+    items = [phrase + rng.choices(words, k=rng.randint(0, 25)) for _ in range(40)]
+    docs = []
+    for i in range(200):
+        item = rng.choice(items)
+        cut, size = rng.randint(0, len(item)), rng.randint(3, len(item))
+        docs.append(rng.choices(words, k=5) + item[cut:] + rng.choices(words, k=rng.randint(0, 3)) + item[: min(cut, size)] + phrase)
+    got = decontamination.contaminated(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(items)], "item_id long, text string"),
+    )
+    number = {w: n for n, w in enumerate([*words, *phrase], 1)}
+    texts, parts = ([[number[w] for w in row] for row in rows] for rows in (docs, items))
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(parts) if decontamination.tile(item, text, 5) >= 0.8 * len(item)}
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+    assert 200 < len(want) < 8000
+
+
 def test_tiling_marks_no_word_twice():
     assert decontamination.tile([1, 2, 3, 1, 2, 3], [1, 2, 3], 3) == 3
     assert decontamination.tile([1, 2, 3, 4, 5, 6, 7], [5, 6, 7, 0, 1, 2, 3, 4], 3) == 7

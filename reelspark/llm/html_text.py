@@ -5,6 +5,10 @@ block-level tags.  Each block is described by its ancestors' tags and class
 names and by its own text; the field weighs these features together with the
 label of the block before, and Viterbi decoding picks the likeliest sequence of
 article and boilerplate blocks.
+
+Class names only say what a part looks like.  One that speaks of page furniture
+counts for nothing on a part that holds the article, on one that is also named
+as text, or if it would leave the page without any other text.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ HIDDEN = frozenset("script style title head noscript template iframe svg textare
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset("article main".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog fieldset search".split())
+SEALED = frozenset("nav footer aside menu dialog".split())
 # Words in class names, ids and roles that mark page furniture, and the article.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent discussion disqus footer form "
@@ -35,25 +40,54 @@ FURNITURE_WORDS = frozenset(
     "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget contentinfo complementary".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story body text".split())
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+# A name with one of these tells how the part is laid out, as in has-sidebar or comments-open.
+LAYOUT_WORDS = frozenset("has with no without open closed off enabled disabled".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 _ENDS_SENTENCE = (".", "!", "?", "…", ":", '"', "”", "»")
 
 FEATURES = (
     "always near_article near_furniture in_furniture outside_article article_words heading paragraph list_item linked short long "
-    "sentence commas copyright first"
+    "sentence commas copyright"
 ).split()
 MARKUP, TEXT = slice(1, 6), slice(6, None)
 NEAR_ARTICLE, NEAR_FURNITURE, IN_FURNITURE, OUTSIDE = range(1, 5)
 
 
+def named_kind(names: str) -> str:
+    """What class names, ids and roles call a part: comments, furniture, named (as text) or nothing."""
+    words = set(_WORD.findall(names))
+    if not FURNITURE_WORDS & words:
+        return "named" if ARTICLE_WORDS & words else ""
+    each = [w for w in (set(_WORD.findall(name)) for name in names.split()) if not LAYOUT_WORDS & w]
+    if any(COMMENT_WORDS & w for w in each):
+        return "comments"
+    if any(ARTICLE_WORDS & w and not FURNITURE_WORDS & w for w in each):
+        return "named"
+    return "furniture" if any(FURNITURE_WORDS & w for w in each) else ""
+
+
+class Part:
+    """An open block-level element and the kind of part that it opens."""
+
+    __slots__ = ("tag", "kind", "by_name", "sealed", "title")
+
+    def __init__(self, tag: str, kind: str, by_name: bool = False, sealed: bool = False, title: bool = False):
+        self.tag, self.kind = tag, kind
+        self.by_name = by_name  # only its names make it furniture
+        self.sealed = sealed  # articles within are comments or teasers
+        self.title = title  # header of an article, whose headings belong to the article
+
+
 class Blocks(HTMLParser):
-    """Collects (text, features) of a page's leaf blocks in page order."""
+    """Collects the leaf blocks of a page in page order: text, enclosing parts, length of linked text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # block-level tag, kind of part that it opens
-        self.blocks: list[tuple[str, list[float]]] = []
+        self.open: list[Part] = []
+        self.blocks: list[tuple[str, list[Part], int]] = []
         self.pieces: list[str] = []
         self.linked = self.in_link = 0
 
@@ -64,21 +98,36 @@ class Blocks(HTMLParser):
         if tag not in BLOCKS:
             return
         self._end_block()
-        if self.open and self.open[-1][0] in ("p", "head") and tag not in HIDDEN:
+        if self.open and self.open[-1].tag in ("p", "head") and tag not in HIDDEN:
             self.open.pop()
-        elif self.open and tag in ("li", "option", "tr", "td", "th", "dt", "dd") and self.open[-1][0] == tag:
+        elif self.open and tag in ("li", "option", "tr", "td", "th", "dt", "dd") and self.open[-1].tag == tag:
             self.open.pop()
         if tag not in VOID:
-            named = _WORD.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-            kind = "furniture" if tag in FURNITURE or FURNITURE_WORDS & set(named) else "article" if tag in ARTICLE else "named" if ARTICLE_WORDS & set(named) else ""
-            self.open.append((tag, kind))
+            self.open.append(self._part(tag, attrs))
+
+    def _part(self, tag: str, attrs: list) -> Part:
+        names = "" if tag in ("html", "body") else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        kind = named_kind(names) if names else ""
+        if kind == "comments" or tag in SEALED:
+            return Part(tag, "furniture", sealed=True)
+        if tag in FURNITURE:
+            around = next((p.kind for p in reversed(self.open) if p.kind in ("article", "furniture")), "")
+            return Part(tag, "furniture", title=tag == "header" and around == "article")
+        if tag not in ARTICLE or kind == "furniture":
+            return Part(tag, kind, by_name=kind == "furniture")
+        if any(p.sealed for p in self.open):
+            return Part(tag, "furniture")
+        for part in self.open:
+            if part.by_name:
+                part.kind, part.by_name = "", False  # it holds the article, so its names tell of the layout
+        return Part(tag, "article")
 
     def handle_endtag(self, tag: str) -> None:
         self.in_link = 0 if tag == "a" else self.in_link
         if tag in BLOCKS:
             self._end_block()
             for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == tag:
+                if self.open[k].tag == tag:
                     del self.open[k:]
                     break
 
@@ -90,24 +139,27 @@ class Blocks(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        free = [parts for _, parts, _ in self.blocks if not any(p.kind == "furniture" and not p.by_name for p in parts)]
+        if free and all(any(p.by_name for p in parts) for parts in free):
+            for part in {id(p): p for parts in free for p in parts if p.by_name}.values():
+                part.kind, part.by_name = "", False  # without them the page would have no text
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.pieces)).strip()
         linked, self.pieces, self.linked = self.linked, [], 0
-        tags = [t for t, _ in self.open]
-        if text and not HIDDEN.intersection(tags):
-            self.blocks.append((text, self._features(text, tags, linked)))
-
-    def _features(self, text: str, tags: list[str], linked: int) -> list[float]:
-        kinds = [k for _, k in self.open if k]
-        named = [k for k in kinds if k != "named"]
-        near = named[-1] if named else ""
-        leaf = tags[-1] if tags else ""
-        return [
-            1.0, near == "article", near == "furniture", "furniture" in kinds, "article" not in kinds, "named" in kinds,
-            leaf in ("h1", "h2", "h3", "h4", "h5", "h6"), leaf == "p", "li" in tags, linked > len(text) / 2,
-            len(text) < 40, len(text) > 200, text.endswith(_ENDS_SENTENCE), text.count(",") > 2, "©" in text, not self.blocks,
-        ]
+        if text and not any(p.tag in HIDDEN for p in self.open):
+            self.blocks.append((text, self.open[:], linked))
+
+
+def _features(text: str, parts: list[Part], linked: int) -> list[float]:
+    heading = bool(parts) and parts[-1].tag in HEADINGS
+    kinds = [p.kind for p in parts if p.kind and not (heading and p.title)]
+    near = next((k for k in reversed(kinds) if k != "named"), "")
+    return [
+        1.0, near == "article", near == "furniture", "furniture" in kinds, "article" not in kinds, "named" in kinds,
+        heading, bool(parts) and parts[-1].tag == "p", any(p.tag == "li" for p in parts), linked > len(text) / 2,
+        len(text) < 40, len(text) > 200, text.endswith(_ENDS_SENTENCE), text.count(",") > 2, "©" in text,
+    ]
 
 
 def blocks(html: str) -> tuple[list[str], np.ndarray]:
@@ -115,7 +167,8 @@ def blocks(html: str) -> tuple[list[str], np.ndarray]:
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    return [t for t, _ in parser.blocks], np.array([f for _, f in parser.blocks], float).reshape(-1, len(FEATURES))
+    x = [_features(*block) for block in parser.blocks]
+    return [t for t, _, _ in parser.blocks], np.array(x, float).reshape(-1, len(FEATURES))
 
 
 def describe(x: np.ndarray, markup: bool = True) -> np.ndarray:

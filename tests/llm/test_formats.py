@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+import pytest
+
 from reelspark.llm import chat_format, html_text
 
 # A made-up page with the parts that most sites have.
@@ -46,3 +48,39 @@ def test_pipeline(spark, sf_small):
         assert out.columns == docs.columns and [f.dataType for f in out.schema] == [f.dataType for f in docs.schema], name
     rated = corpus_pipeline.run(spark, sf_small)
     assert 0 < rated.count() < docs.count() and rated.where("rate < 0").count() == 0
+
+
+@pytest.fixture(scope="module")
+def field(spark, sf_mid):
+    return html_text.train(spark.read.parquet(f"{sf_mid}/pages.parquet"))
+
+
+# Made-up article text.
+STORY = "<p>The mill by the river was rebuilt last year, after a long dispute.</p><p>It grinds flour again, as it did before the flood.</p>"
+STORY_TEXT = "The mill by the river was rebuilt last year, after a long dispute.\nIt grinds flour again, as it did before the flood."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<body class='has-sidebar'><div>{STORY}</div></body>", STORY_TEXT),
+    (f"<body class='sidebar'>{STORY}</body>", STORY_TEXT),
+    (f"<div class='sidebar-layout'><article>{STORY}</article><aside><p>Other stories of the week.</p></aside></div>", STORY_TEXT),
+    (f"<article><div class='text social'>{STORY}</div></article>", STORY_TEXT),
+    (f"<article class='post comments-open'>{STORY}</article>", STORY_TEXT),
+    (f"<div class='widget'>{STORY}</div>", STORY_TEXT),
+    (f"<form><main>{STORY}</main></form>", STORY_TEXT),
+    (f"<header><h1>Site</h1></header><article><header><h1>The mill</h1><p>By a reader</p></header>{STORY}</article>", "The mill\n" + STORY_TEXT),
+    (f"<article>{STORY}<div class='comments text'><p>What a fine mill that is, I must say.</p></div></article>", STORY_TEXT),
+    (f"<main>{STORY}</main><div id='comments'><article><p>What a fine mill that is, I must say.</p></article></div>", STORY_TEXT),
+    (f"<article>{STORY}<div class='share'><p>Tell your friends about this story.</p></div></article>", STORY_TEXT),
+    ("<nav><p>Home and other pages of this site.</p></nav>", ""),
+])
+def test_names_of_parts_are_hints(spark, field, html, text):
+    texts, x = html_text.blocks(html)
+    assert "\n".join(t for t, keep in zip(texts, field.decode(html_text.describe(x))) if keep) == text
+
+
+def test_very_long_and_repeated_pages(spark, field):
+    """Made-up page with 20,000 paragraphs, twice under one id."""
+    html = "<article>" + "<p>One more line of the story, with its end.</p>" * 20_000 + "</article>"
+    got = html_text.extract(spark.createDataFrame([(1, "u", html)] * 2, "page_id long, url string, html string"), field).collect()
+    assert [r.text.count("\n") for r in got] == [19_999] * 2

@@ -161,6 +161,25 @@ def split_ratings(
     return out.withColumn("part", part)
 
 
+def split_latest(ratings: DataFrame, one_in: int = 5) -> DataFrame:
+    """``held_out`` is true for the last ``floor(n / one_in)`` of a user's n rows by time, movie and rating.
+
+    Rows per user and day tell on which day the last part begins; only rows of
+    that day are sorted, so even a very busy user's rows are not put in order
+    by one task.  Columns must not be null.
+    """
+    day = F.floor(F.col("ts") / 86400)
+    days = ratings.groupBy("user_id", day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+    of_user = Window.partitionBy("user_id")
+    total, so_far = F.sum("_rows").over(of_user), F.sum("_rows").over(of_user.orderBy("_day"))
+    days = days.select("user_id", "_day", (total - F.floor(total / one_in) - so_far + F.col("_rows")).alias("_kept"), "_rows")
+    rows = ratings.withColumn("_day", day).join(days, ["user_id", "_day"])
+    whole = (F.col("_kept") <= 0) | (F.col("_kept") >= F.col("_rows"))
+    place = F.row_number().over(Window.partitionBy("user_id", "_day").orderBy("ts", "movie_id", "rating"))
+    cut = rows.where(~whole).withColumn("held_out", place > F.col("_kept"))
+    return rows.where(whole).withColumn("held_out", F.col("_kept") <= 0).unionByName(cut).drop("_day", "_kept", "_rows")
+
+
 def sample_ratings(ratings: DataFrame, fraction: float = 0.05, salt: int | str = SAMPLE_SALT,
                    method: str = "hash", seed: int = 42) -> DataFrame:
     """Bernoulli sample by a salted MD5 bucket of the user-movie pair.

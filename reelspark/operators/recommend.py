@@ -24,6 +24,7 @@ from reelspark.functions.vectors import dot, unit_vector
 from reelspark.operators.analytics import ranked
 from reelspark.operators.lookup import top_per_key
 from reelspark.operators.prepare import dense_index, filter_genres, filter_years, valid_ratings
+from reelspark.session import cut_lineage
 
 
 INT_LIMIT = 2**31
@@ -413,6 +414,21 @@ def popularity(ratings: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
+def most_rated_unseen(ratings: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """``user_id, rank, movie_id``: the ``n`` most-rated movies that each user hasn't rated; ties go to the smaller id.
+
+    Movies are numbered by popularity.  A user with s rated movies finds the
+    list among the first n + s numbers, so no user is paired with all movies.
+    """
+    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    order = cut_lineage(dense_index(counts, [F.desc("n"), F.asc("movie_id")], "place").select("movie_id", "place"))
+    rated = ratings.select("user_id", "movie_id").join(order, "movie_id").groupBy("user_id").agg(F.collect_set("place").alias("rated"))
+    asked = users.select("user_id").distinct().join(rated, "user_id", "left").withColumn("rated", F.coalesce("rated", F.array().cast("array<int>")))
+    first = F.sequence(F.lit(0), F.size("rated") + n - 1)
+    places = asked.select("user_id", F.posexplode(F.slice(F.array_except(first, "rated"), 1, n)).alias("rank", "place"))
+    return places.join(order, "place").select("user_id", (F.col("rank") + 1).alias("rank"), "movie_id")
+
+
 def popular_shortlist(active: DataFrame, movies: DataFrame, min_count: int = 100, min_avg: float = 3.5,
                       n: int = 100) -> DataFrame:
     """Most-rated well-liked catalog movies among active ratings (cold start)."""

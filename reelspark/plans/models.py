@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators import evaluate, lookup, prepare, recommend
-from reelspark.session import input_key, output_root
+from reelspark.session import cut_lineage, input_key, output_root
 from reelspark.sources import artifacts, tables
 
 TRAIN_CUT = 800  # buckets below this (of 1000) train the model: about 80%
@@ -85,6 +85,28 @@ def implicit_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("recall_at_k").alias("recall_at_10"))
 
 
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explicit model, the implicit model and the most-rated list, judged on each user's latest fifth of ratings.
+
+    Everyone with a held-out movie rated 4 or more gets ten movies that they
+    had not rated before.
+    """
+    parts = cut_lineage(prepare.split_latest(tables.ratings(spark, data_dir).dropna()))
+    train = parts.where("not held_out").drop("held_out")
+    relevant = cut_lineage(parts.where("held_out and rating >= 4.0").select("user_id", "movie_id").distinct())
+    implicit = MODEL | dict(nonnegative=False, implicit=True)
+    lists = {"most_rated": recommend.most_rated_unseen(train, relevant, 10)}
+    for name, settings in (("explicit", MODEL), ("implicit", implicit)):
+        fm = recommend.train_als(train, **settings)
+        lists[name] = recommend.recommend_for_users(fm, relevant, 10, seen=train.select("user_id", "movie_id"))
+    reports = [evaluate.ranking_report(cut_lineage(found), relevant, train, 10).withColumn("recommender", F.lit(name)) for name, found in lists.items()]
+    every = reports[0].unionByName(reports[1]).unionByName(reports[2])
+    return every.select(
+        "recommender", "users", F.col("precision_at_k").alias("precision_at_10"), F.col("recall_at_k").alias("recall_at_10"),
+        F.col("ndcg_at_k").alias("ndcg_at_10"), "coverage", "novelty",
+    )
+
+
 def export_artifacts(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 100,
                      mode: str = "overwrite", fit_on_all: bool = False, **settings) -> DataFrame:
     """Train a model and write catalog, user top-``k``, popularity and item factors.

@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import lookup, pages, prepare, recommend
+from reelspark.operators import list_quality, lookup, pages, prepare, recommend, together
 from reelspark.plans.catalog import POSTER_BASE
 from reelspark.plans.sql_common import CATALOG_CTE, TRIM, VALID_CTE
 from reelspark.session import input_key, output_root
@@ -216,3 +216,23 @@ s AS (SELECT g.genre, c.movie_id, c.title, c.genres, c.year, p.pop_score,
       LEFT JOIN p ON p.movie_id = c.movie_id
       WHERE g.genre <> '')
 SELECT genre, rank, movie_id, title, genres, year, pop_score FROM s WHERE rank <= 200"""
+
+
+def liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who liked this also liked: ten movies for each movie that at least 20 users like."""
+    found = together.liked_together(list_quality.liked_movies(tables.ratings(spark, data_dir)), 10, 20)
+    titles = tables.movies(spark, data_dir).select("movie_id", "title", "genres")
+    return found.join(titles, "movie_id", "left").select("target_id", "rank", "movie_id", "n_both", "score", "title", "genres")
+
+
+LIKED_TOGETHER_SQL = """
+WITH liked AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings
+               WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating >= 4.0),
+likes AS (SELECT movie_id, count(*) AS likes FROM liked GROUP BY movie_id HAVING count(*) >= 20),
+both_liked AS (SELECT a.movie_id AS target_id, b.movie_id, count(*) AS n_both
+               FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (SELECT t.target_id, t.movie_id, t.n_both, round(t.n_both / sqrt(x.likes * y.likes), 9) AS score
+           FROM both_liked t JOIN likes x ON x.movie_id = t.target_id JOIN likes y ON y.movie_id = t.movie_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY target_id ORDER BY score DESC, movie_id) AS INTEGER) AS rank FROM scored)
+SELECT target_id, rank, r.movie_id, n_both, score, title, genres
+FROM ranked r LEFT JOIN movies m ON m.movie_id = r.movie_id WHERE rank <= 10"""

@@ -60,6 +60,7 @@ CASES = [
     ("popular_movies_in_genres", serving.popular_movies_in_genres, serving.POPULAR_MOVIES_IN_GENRES_SQL),
     ("browse_search", serving.browse_search, serving.BROWSE_SEARCH_SQL),
     ("genre_pages", serving.genre_pages, serving.GENRE_PAGES_SQL),
+    ("liked_together", serving.liked_together, serving.LIKED_TOGETHER_SQL),
     ("audit_dataset", audit.audit_dataset, audit.AUDIT_DATASET_SQL),
     ("latest_feedback", feedback.latest_feedback, feedback.LATEST_FEEDBACK_SQL),
     ("normalize_factors", serving.normalize_factors, serving.NORMALIZE_FACTORS_SQL),

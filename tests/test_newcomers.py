@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelspark.operators import fold_in
 from reelspark.plans import newcomers
 from reelspark.sources import tables
+from reelspark.streaming import live_lists
 
 
 def expected(ratings, factors, n=10, penalty=0.1):
@@ -81,3 +82,44 @@ def test_one_users_ratings_change_no_other_list(spark, sf_small):
 
 def test_no_users(spark, sf_small):
     assert fold_in.recommend_new_users(tables.ratings(spark, sf_small).limit(0), tables.factors(spark, sf_small)).count() == 0
+
+
+def counting(rows):
+    """The rating that counts for each user and movie."""
+    best = {}
+    for user, movie, rating, ts in rows:
+        if None not in (user, movie, rating):
+            found = (float("-inf") if ts is None else ts, rating)
+            best[user, movie] = max(best.get((user, movie), found), found)
+    return [(u, m, r) for (u, m), (_, r) in best.items()]
+
+
+def test_lists_follow_the_stream(spark, tmp_path):
+    """Made-up ratings in three arrivals with repeats, late old ratings and a stop after each."""
+    rng = np.random.default_rng(2)
+    factors = spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(40)], "movie_id long, features array<float>")
+    schema = "user_id long, movie_id long, rating double, ts long"
+    source, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    arrived, before = [], {}
+    for users in (range(1, 8), range(3, 10), range(3, 5)):
+        new = [(int(rng.choice(users)), int(rng.integers(0, 45)), float(rng.integers(1, 11) / 2), int(rng.integers(0, 9))) for _ in range(60)]
+        new += [*new[:5], *arrived[:5], (users[0], 7, 5.0, None), (None, 1, 1.0, 1), (users[0], None, 1.0, 1), (users[0], 1, None, 1)]
+        spark.createDataFrame(new, schema).write.mode("append").parquet(source)
+        arrived += new
+        live_lists.follow_ratings(spark.readStream.schema(schema).parquet(source), factors, out, checkpoint).awaitTermination()
+        got = lists(live_lists.read_lists(spark, out, checkpoint))
+        true = spark.createDataFrame(counting(arrived), "user_id long, movie_id long, rating double")
+        same_lists(got, expected(true.collect(), factors.collect()))
+        touched = {u for u, *_ in new}
+        assert all(got[u] == old for u, old in before.items() if u not in touched)
+        before = got
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_live_lists_of_the_whole_table(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    rows = tables.ratings(spark, data).select("user_id", "movie_id", "rating", "ts").collect()
+    true = spark.createDataFrame(counting(rows), "user_id long, movie_id long, rating double")
+    got = lists(newcomers.live_recommendations(spark, data))
+    same_lists(got, expected(true.collect(), tables.factors(spark, data).collect()))
+    assert lists(newcomers.live_recommendations(spark, data)) == got

@@ -149,6 +149,33 @@ def test_similar_items_matches_brute_force(spark):
     assert by_target[1][0][0] == 101 and math.isclose(by_target[1][0][1], 1.0, abs_tol=1e-9)
 
 
+def test_top_products_broadcast_no_vectors(spark):
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(300)], "movie_id long, vector array<double>")
+    found = recommend.top_products(df.withColumnRenamed("movie_id", "query_id"), df, 3, block_rows=50)
+    assert len(found.collect()) == 900
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_products_leave_out_seen_pairs_copies_and_zero_vectors(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.round(rng.normal(size=(400, 4)))
+    vectors[:60], vectors[60:90] = vectors[0], 0
+    asked = np.r_[vectors[:5], np.zeros((1, 4)), rng.normal(size=(20, 4))]
+    seen = {(q, int(m)) for q in range(0, len(asked), 2) for m in rng.integers(0, 400, 90)}
+    rows = lambda matrix: [(i, v.tolist()) for i, v in enumerate(matrix)]
+    got = recommend.top_products(
+        spark.createDataFrame(rows(asked), "query_id long, vector array<double>"),
+        spark.createDataFrame(rows(vectors), "movie_id long, vector array<double>"),
+        7, block_rows=9, decimals=6, seen=spark.createDataFrame(sorted(seen), "query_id long, movie_id long"),
+    ).collect()
+    scores = np.round(asked @ vectors.T, 6)
+    for q in range(len(asked)):
+        free = [m for m in range(400) if (q, m) not in seen]
+        want = sorted(free, key=lambda m: (-scores[q, m], m))[:7]
+        assert [r["movie_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == want
+
+
 def test_similar_items_n_larger_than_catalog(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "movie_id long, features array<float>")
     got = recommend.similar_items(df, spark.createDataFrame([(1,)], "movie_id long"), 10).collect()

@@ -118,6 +118,15 @@ def test_classify_movies(spark, sf_mid):
     assert r.weighted_f1 > 2 * m * m / (1 + m)  # what naming the commonest label alone reaches
 
 
+def test_classifier_ignores_partitioning(spark):
+    from reelspark.operators import mining
+
+    schema = "movie_id long, year int, n_ratings long, genre_index int, label int"
+    rows = spark.createDataFrame([(m, 1950 + m * 7 % 60, m * m % 97, m * 31 % 40, m * m % 11 % 3) for m in range(600)], schema)
+    one, many = (mining.classify_items(rows.repartition(n, "movie_id"), trees=20, depth=6).first() for n in (1, 9))
+    assert one.n_test > 50 and one == many
+
+
 def test_classify_without_a_test_part(spark):
     from reelspark.operators import mining
 

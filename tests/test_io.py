@@ -113,3 +113,19 @@ def test_write_result_single_file_and_csv_dataset(spark):
         _write(os.path.join(src, name), text)
     got = {k: v.count() for k, v in csv.read_csv_dataset(spark, src).items()}
     assert got == {"ratings": 1, "movies": 1, "tags": 1, "links": 1}
+
+
+def test_append_feedback_reads_submissions_once(spark):
+    log_dir = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "log")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    # Made-up submissions; every third lacks its action.
+    lines = [("x", '{"userId": "%d", "movieId": "1"%s}' % (i, ', "action": "list"' * (i % 3 > 0))) for i in range(30)]
+    subs = spark.createDataFrame(spark.sparkContext.parallelize(lines, 4).map(count), "file_name string, line string")
+    counts = feedback_log.append_feedback(subs, log_dir, datetime(2024, 4, 1, tzinfo=timezone.utc)).collect()
+    assert [tuple(r) for r in counts] == [(20, 10)] and read.value == 30
+    assert feedback_log.read_feedback_dir(spark, log_dir).count() == 20

@@ -35,7 +35,7 @@ def _solve_users(regularization: float):
             if not batch.num_rows:
                 continue
             ids, n, rating = (batch[c].to_numpy() for c in ("user_id", "n", "rating"))
-            vectors = batch["features"].flatten().to_numpy().reshape(len(ids), -1)
+            vectors = batch["features"].flatten().to_numpy().astype(float).reshape(len(ids), -1)
             edges = np.flatnonzero(np.diff(ids)) + 1
             users, sums = [], []
             for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(ids)]):
@@ -68,8 +68,8 @@ def fold_in_users(ratings: DataFrame, factors: DataFrame, regularization: float
     pairs = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("rating").alias("rating")
     )
-    vectors = factors.select("movie_id", F.col("features").cast("array<double>").alias("features"))
-    rows = pairs.join(vectors, "movie_id").select("user_id", "n", "rating", "features")
+    # Vectors travel as stored, often in single precision, and widen in the tasks.
+    rows = pairs.join(factors.select("movie_id", "features"), "movie_id").select("user_id", "n", "rating", "features")
     return rows.repartition("user_id").sortWithinPartitions("user_id").mapInArrow(
         _solve_users(regularization), "user_id long, vector array<double>"
     )

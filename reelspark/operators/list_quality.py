@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.functions.vectors import dot
+from reelspark.functions.vectors import dot, l2_norm
 from reelspark.operators.recommend import normalize_factors
 from reelspark.session import cut_lineage
 
@@ -27,13 +27,20 @@ def explain_lists(lists: DataFrame, liked: DataFrame, factors: DataFrame, decima
     vector is most similar by cosine; ties go to the smaller id.  Both are null
     if the user liked no other movie that has a vector.  A listed movie meets
     only its own user's liked movies, and only the best one leaves a task.
+    Vectors travel as stored, with their lengths.
     """
-    unit = normalize_factors(factors)
-    asked = lists.select("user_id", "movie_id").distinct().join(unit, "movie_id")
-    reasons = liked.join(unit, "movie_id").select("user_id", F.col("movie_id").alias("liked_id"), F.col("unit").alias("liked_unit"))
+    vectors = factors.select("movie_id", "features", l2_norm("features").alias("length"))
+    asked = lists.select("user_id", "movie_id").distinct().join(vectors, "movie_id")
+    reasons = liked.join(vectors, "movie_id").select(
+        "user_id", F.col("movie_id").alias("liked_id"), F.col("features").alias("liked_features"), F.col("length").alias("liked_length")
+    )
     pairs = asked.join(reasons, "user_id").where("liked_id != movie_id")
-    similarity = F.round(dot("unit", "liked_unit"), decimals)
-    best = pairs.groupBy("user_id", "movie_id").agg(F.max(F.struct(similarity.alias("similarity"), (-F.col("liked_id")).alias("less"))).alias("best"))
+    either_zero = (F.col("length") == 0) | (F.col("liked_length") == 0)
+    cosine = F.when(either_zero, 0.0).otherwise(dot("features", "liked_features") / F.col("length") / F.col("liked_length"))
+    similarity = F.round(cosine, decimals)
+    # Out of a generator, so that the aggregate sorts numbers and not pairs of vectors.
+    scored = pairs.select("user_id", "movie_id", F.inline(F.array(F.struct(similarity.alias("similarity"), (-F.col("liked_id")).alias("less")))))
+    best = scored.groupBy("user_id", "movie_id").agg(F.max(F.struct("similarity", "less")).alias("best"))
     found = best.select("user_id", "movie_id", (-F.col("best.less")).alias("liked_id"), F.col("best.similarity").alias("similarity"))
     return lists.join(found, ["user_id", "movie_id"], "left")
 

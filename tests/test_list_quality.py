@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelspark.operators import fold_in, prepare
+from reelspark.operators import fold_in, list_quality, prepare
 from reelspark.plans import newcomers
 from reelspark.sources import tables
 
@@ -94,3 +94,25 @@ def test_every_movie_is_allowed_at_similarity_one(spark, sf_small):
     plain = newcomers.recommend_new_users(spark, sf_small).select("user_id", "rank", "movie_id")
     loose = newcomers.diverse_recommendations(spark, sf_small, max_similarity=1.0).select("user_id", "rank", "movie_id")
     assert plain.exceptAll(loose).isEmpty() and loose.exceptAll(plain).isEmpty()
+
+
+def plan(capsys, df):
+    df.explain()
+    return capsys.readouterr().out.splitlines()
+
+
+def test_reasons_are_scored_before_they_are_sorted(spark, capsys):
+    factors = spark.createDataFrame([(m, [1.0, float(m)]) for m in range(5)], "movie_id long, features array<float>")
+    lists, liked = (spark.createDataFrame([(1, 1, m)], "user_id long, rank int, movie_id long") for m in (2, 3))
+    found = list_quality.explain_lists(lists, liked.drop("rank"), factors)
+    assert [(r.liked_id, r.similarity) for r in found.collect()] == [(3, round(7 / 50**0.5, 9))]
+    steps = [x for x in plan(capsys, found) if "Aggregate" in x]
+    assert steps and not any("features" in x or "lambda" in x for x in steps)
+
+
+def test_vectors_travel_as_stored(spark, capsys):
+    factors = spark.createDataFrame([(m, [1.0, float(m)]) for m in range(5)], "movie_id long, features array<float>")
+    ratings = spark.createDataFrame([(1, 2, 4.0), (1, 3, 5.0)], "user_id long, movie_id long, rating double")
+    users = fold_in.fold_in_users(ratings, factors)
+    assert len(users.first().vector) == 2
+    assert not any("cast(features" in x for x in plan(capsys, users))

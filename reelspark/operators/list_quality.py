@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.vectors import dot, l2_norm
-from reelspark.operators.recommend import normalize_factors
 from reelspark.session import cut_lineage
 
 
@@ -54,7 +53,8 @@ def _take_apart(n: int, depth: int, max_similarity: float, decimals: int):
             for user, order in zip(batch["user_id"], batch["entries"]):
                 taken = []
                 for place, entry in enumerate(order, 1):
-                    unit = np.asarray(entry["unit"], float)
+                    vector = np.asarray(entry["features"], float)
+                    unit = vector / (np.linalg.norm(vector) or 1.0)
                     if len(taken) < n and all(round(float(unit @ u), decimals) <= max_similarity for *_, u in taken):
                         taken.append((place, entry["movie_id"], entry["score"], unit))
                 done = len(taken) == n or len(order) < depth
@@ -72,12 +72,12 @@ def diverse_lists(users: DataFrame, top: Callable[[DataFrame, int], DataFrame],
     read to a ``depth`` first; only users whose list is not full yet are read
     four times deeper, until every list is full or its order has ended.
     """
-    unit = normalize_factors(factors)
+    vectors = factors.select("movie_id", "features")
     schema = "user_id long, rank int, movie_id long, place int, score double, done boolean"
     parts = []
     while True:
-        entry = F.struct("rank", "movie_id", "score", "unit")
-        orders = top(users, depth).join(unit, "movie_id").groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+        entry = F.struct("rank", "movie_id", "score", "features")
+        orders = top(users, depth).join(vectors, "movie_id").groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
         taken = cut_lineage(orders.mapInPandas(_take_apart(n, depth, max_similarity, decimals), schema))
         parts.append(taken.where("done").drop("done"))
         short = taken.where("not done").select("user_id").distinct()

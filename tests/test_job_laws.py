@@ -127,6 +127,21 @@ def test_classifier_ignores_partitioning(spark):
     assert one.n_test > 50 and one == many
 
 
+def test_classifier_reads_its_rows_once(spark):
+    from reelspark.operators import mining
+
+    read = spark.sparkContext.accumulator(0)
+
+    def label(movie_id):
+        read.add(1)
+        return movie_id % 3
+
+    rows = spark.range(300).select(F.col("id").alias("movie_id"), (F.col("id") % 50).cast("int").alias("year"), F.lit(1).alias("n_ratings"),
+                                   (F.col("id") % 7).cast("int").alias("genre_index"), F.udf(label, "int")("id").alias("label"))
+    found = mining.classify_items(rows, trees=2, depth=2).first()
+    assert found.n_train + found.n_test == read.value == 300
+
+
 def test_classify_without_a_test_part(spark):
     from reelspark.operators import mining
 

@@ -176,6 +176,41 @@ def test_top_products_leave_out_seen_pairs_copies_and_zero_vectors(spark):
         assert [r["movie_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == want
 
 
+def test_top_products_meet_short_vectors_only_where_they_matter(spark, monkeypatch):
+    met, plain = spark.sparkContext.accumulator(0), recommend._cell_top_n
+
+    def counted(*args):
+        run = plain(*args)
+
+        def search(queries, movies):
+            met.add(queries.num_rows * movies.num_rows)
+            return run(queries, movies)
+
+        return search
+
+    monkeypatch.setattr(recommend, "_cell_top_n", counted)
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3000, 4)) * np.r_[np.full(200, 9.0), np.full(2800, 0.5)][:, None]
+    vectors[50:60] = vectors[2500:2510] = vectors[0]
+    asked = np.r_[np.abs(rng.normal(size=(60, 4))), np.zeros((1, 4))]
+    seen = {(3, m) for m in range(200)} | {(4, 0), (4, 2501)}  # user 3 has seen every long vector
+    rows = lambda matrix: [(i, v.tolist()) for i, v in enumerate(matrix)]
+    scores = np.round(asked @ vectors.T, 6)
+    queries = spark.createDataFrame(rows(asked), "query_id long, vector array<double>")
+    movies = spark.createDataFrame(rows(vectors), "movie_id long, vector array<double>")
+    for pairs in (set(), seen):
+        met.value = 0
+        left_out = spark.createDataFrame(sorted(pairs), "query_id long, movie_id long") if pairs else None
+        found = recommend.top_products(queries, movies, 7, decimals=6, seen=left_out, first_rows=150)
+        lists: dict[int, list[int]] = {}
+        for r in sorted(found.collect(), key=lambda r: r["rank"]):
+            lists.setdefault(r["query_id"], []).append(r["movie_id"])
+        for q in range(len(asked)):
+            assert lists[q] == sorted((m for m in range(3000) if (q, m) not in pairs), key=lambda m: (-scores[q, m], m))[:7]
+        assert met.value < len(asked) * 3000 / 4
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_items_n_larger_than_catalog(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "movie_id long, features array<float>")
     got = recommend.similar_items(df, spark.createDataFrame([(1,)], "movie_id long"), 10).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -40,6 +41,13 @@ def test_liked_together(spark, rows, ratings, split):
     assert {(r.target_id, r["rank"]): (r.movie_id, r.score) for r in got.collect()} == want
 
 
+def test_only_the_best_pairs_are_shuffled(ratings, capsys):
+    together.liked_together(ratings.select("user_id", "movie_id").distinct(), 4, 5).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(target_id" in plan
+    assert not re.search(r"hashpartitioning\(target_id#\w+, movie_id", plan)
+
+
 def latest(rows):
     own, train, test = defaultdict(list), [], []
     for u, m, r, t in rows:

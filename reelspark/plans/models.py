@@ -72,15 +72,16 @@ def implicit_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Ratings are confidences (Spark's default confidence scale); factors are
     unconstrained.  A user's lists leave out the movies they rated in
     training: held-out pairs never repeat a training pair, so those could
-    never be hits.
+    never be hits.  The split is kept for the fit, the lists and the evaluation.
     """
-    parts = _split80(tables.ratings(spark, data_dir))
+    parts = _split80(tables.ratings(spark, data_dir)).select("user_id", "movie_id", "rating", "part").persist()
     train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") != "train")
     fm = recommend.train_als(train, rank=20, reg=0.1, max_iter=15, nonnegative=False, implicit=True, seed=42)
     lists = recommend.recommend_for_users(fm, test.select("user_id"), 10, seen=train.select("user_id", "movie_id"))
     relevant = test.where(F.col("rating") >= 4.0).select("user_id", "movie_id")
-    m = evaluate.precision_recall_at_k(lists, relevant, 10)
+    m = cut_lineage(evaluate.precision_recall_at_k(cut_lineage(lists), relevant, 10))
+    parts.unpersist()
     return m.select(F.col("users").alias("users_scored"), F.col("precision_at_k").alias("precision_at_10"),
                     F.col("recall_at_k").alias("recall_at_10"))
 

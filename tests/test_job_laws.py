@@ -108,6 +108,20 @@ def test_implicit_model_beats_most_rated(spark, sf_mid):
     assert got.precision_at_10 > base.precision_at_k
 
 
+def test_implicit_model_reads_ratings_once(spark, sf_small, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ratings = tables.ratings(spark, sf_small)
+    monkeypatch.setattr(models.tables, "ratings", lambda *_: ratings.mapInArrow(counted, ratings.schema))
+    assert models.implicit_feedback_model(spark, sf_small).first().users_scored > 0
+    assert read.value == ratings.count()
+
+
 def test_classify_movies(spark, sf_mid):
     r = exploration.classify_movies(spark, sf_mid).first()
     assert r.n_train + r.n_test == exploration.movie_features(spark, sf_mid).count()
